@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewlake.functions import paging
+from brewlake.functions.timeutil import micros_between, ntz
 from brewlake.operators.orders import method_fees, status_names
 from brewlake.sources.tables import lookup
 
@@ -278,9 +279,7 @@ def rfm_segments(shop_orders: DataFrame, as_of: dt.datetime = dt.datetime(2026,
             F.sum(F.coalesce("total", F.lit(0).cast("decimal(10,2)"))).cast("decimal(20,2)").alias("monetary"),
         )
     )
-    micros = F.unix_micros(F.lit(as_of).cast("timestamp_ntz").cast("timestamp")) - F.unix_micros(
-        F.col("latest").cast("timestamp")
-    )
+    micros = micros_between(F.col("latest"), ntz(as_of))
     per_user = per_user.withColumn("recency_days", F.floor(micros / F.lit(86_400_000_000)).cast("int")).drop("latest")
     r = paging.global_position(per_user, [F.col("recency_days").asc(), F.col("user_id").asc()], "r_rank")
     f = paging.global_position(r.select("user_id", "frequency"), [F.col("frequency").desc(), F.col("user_id").asc()], "f_rank")
