@@ -193,7 +193,7 @@ def classify(requests: DataFrame) -> DataFrame:
         fields = STRING_FIELDS.get(route, [])
         if fields:
             alt = "|".join(fields)
-            wrong = wrong | F.col("body").rlike(f'"(?:{alt})"\\s*:\\s*(?!"|null\\b)')
+            wrong = wrong | F.col("body").rlike(f'"(?:{alt})"\\s*+:\\s*+(?!"|null\\b)')
         bad_body = F.when(F.col("route") == route, wrong).otherwise(bad_body)
     empty = F.col("body").isNull() | (F.col("body") == "")
     body_malformed = takes_body & (empty | bad_body)
@@ -218,7 +218,9 @@ def feed(requests: DataFrame, route: str, keep_malformed: bool = False) -> DataF
     if route in BODY_SCHEMAS:
         body = F.from_json(F.col("body"), BODY_SCHEMAS[route])
         names = [f.strip().split(" ")[0] for f in _split_ddl(BODY_SCHEMAS[route])]
-        fields = [body.getField(n).alias(n) for n in names]
+        # Body fields that repeat a log column (the cart body's user_id) are
+        # checked for type but not kept: the shop takes the user from the token.
+        fields = [body.getField(n).alias(n) for n in names if n not in ("seq", "ts", "user_id", "path_id", "malformed")]
         out = df.select(*base, *fields)
     else:
         out = df.select(*base, F.col("query"))
