@@ -5,11 +5,11 @@
 
 from __future__ import annotations
 
-from brewlake.plans import carts, catalog, changes, orders, quality, reports, users
+from brewlake.plans import activity, carts, catalog, changes, orders, quality, reports, users
 
 JOBS = {
     name: getattr(module, name)
-    for module in (catalog, orders, reports, carts, users, quality, changes)
+    for module in (catalog, orders, reports, carts, users, quality, changes, activity)
     for name in dir(module)
     if not name.startswith("_") and callable(getattr(module, name)) and getattr(getattr(module, name), "__module__", "") == module.__name__
 }
