@@ -5,11 +5,14 @@
 
 from __future__ import annotations
 
-from brewlake.plans import activity, carts, catalog, changes, mining, orders, quality, reports, users
+from brewlake.plans import activity, carts, catalog, changes, mining, orders, quality, reports, streams, users
 
 JOBS = {
     name: getattr(module, name)
-    for module in (catalog, orders, reports, carts, users, quality, changes, activity, mining)
+    for module in (catalog, orders, reports, carts, users, quality, changes, activity, mining, streams)
     for name in dir(module)
-    if not name.startswith("_") and callable(getattr(module, name)) and getattr(getattr(module, name), "__module__", "") == module.__name__
+    if not name.startswith("_")
+    and name != "log_source"
+    and callable(getattr(module, name))
+    and getattr(getattr(module, name), "__module__", "") == module.__name__
 }
