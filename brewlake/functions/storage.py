@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,7 +48,12 @@ def materialize(df: DataFrame) -> DataFrame:
     start of the job, and later branches of a plan see the same rows.
     """
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a reliable checkpoint runs the plan a second time unless the
+    # rows are cached, so they are kept for the duration of the write.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.functions import paging
+from brewlake.functions.storage import materialize
 from brewlake.functions.timeutil import micros_between, ntz
 
 DAY = 86_400_000_000
@@ -37,17 +38,16 @@ def _purchases(order_items: DataFrame, shop_orders: DataFrame, products: DataFra
     )
 
 
-def _recommend(train: DataFrame, users: DataFrame, weight: float, k: int) -> DataFrame:
-    """Top ``k`` per user by ``popularity + weight x share of the user's orders holding the product``.
+def _candidates(train: DataFrame, users: DataFrame, k: int) -> DataFrame:
+    """``(user_id, product_id, pop, share)`` for each user's own products and the ``2k`` best sellers.
 
-    Candidates are the user's own products and the ``2k`` best sellers; the
-    best-seller list is short and travels as a literal array.
+    ``pop`` is a product's units relative to the best seller, ``share`` the
+    part of the user's orders that held it.  The best-seller list is short
+    (a distributed top-k) and travels as a literal array.
     """
     popular = train.groupBy("product_id").agg(F.sum("qty").alias("units"))
     leaders = popular.orderBy(F.col("units").desc(), F.col("product_id").asc()).limit(2 * k).collect()
-    if not leaders:
-        return users.select("user_id", F.lit(0).alias("rank"), F.lit(0).cast("long").alias("product_id"), F.lit(0.0).alias("score")).limit(0)
-    top_units = float(max(leaders[0].units, 1))
+    top_units = float(max(leaders[0].units, 1)) if leaders else 1.0
     pop = popular.select("product_id", (F.col("units") / F.lit(top_units)).alias("pop"))
     orders_per_user = train.groupBy("user_id").agg(F.count_distinct("order_id").alias("_orders"))
     share = (
@@ -56,29 +56,34 @@ def _recommend(train: DataFrame, users: DataFrame, weight: float, k: int) -> Dat
         .join(orders_per_user, "user_id")
         .select("user_id", "product_id", (F.col("_with") / F.col("_orders")).alias("share"))
     )
-    fill = users.select(
-        "user_id", F.explode(F.array(*[F.lit(r.product_id) for r in leaders]).cast("array<bigint>")).alias("product_id")
-    ).withColumn("share", F.lit(0.0))
-    candidates = (
-        share.unionByName(fill)
-        .groupBy("user_id", "product_id")
-        .agg(F.max("share").alias("share"))
-        .join(pop, "product_id")
-        .withColumn("score", F.col("pop") + F.lit(weight) * F.col("share"))
-    )
-    ranked = paging.group_position(candidates, ["user_id"], [F.col("score").desc(), F.col("product_id").asc()], "rank")
-    return ranked.where(F.col("rank") <= k).select(
-        "user_id", F.col("rank").cast("int").alias("rank"), "product_id", F.col("score").cast("double").alias("score")
+    if leaders:
+        best = F.array(*[F.lit(r.product_id) for r in leaders]).cast("array<bigint>")
+        fill = users.select("user_id", F.explode(best).alias("product_id")).withColumn("share", F.lit(0.0))
+        share = share.unionByName(fill)
+    return share.groupBy("user_id", "product_id").agg(F.max("share").alias("share")).join(pop, "product_id")
+
+
+def _top(candidates: DataFrame, weights: list[float], k: int) -> DataFrame:
+    """Top ``k`` per user under each weight ``w``: score = ``pop + w x share``."""
+    scored = candidates.withColumn("w", F.explode(F.array(*[F.lit(float(w)) for w in weights]))).withColumn(
+        "score", F.col("pop") + F.col("w") * F.col("share")
     )
+    ranked = paging.group_position(scored, ["w", "user_id"], [F.col("score").desc(), F.col("product_id").asc()], "rank")
+    return ranked.where(F.col("rank") <= k)
 
 
-def hit_rate(recommendations: DataFrame, actual: DataFrame) -> float:
-    """Share of users with later purchases for whom any recommendation was bought."""
+def hit_rates(recommendations: DataFrame, actual: DataFrame) -> dict[float, float]:
+    """Per weight, the share of users with later purchases for whom any recommendation was bought."""
     bought = actual.select("user_id", "product_id").distinct()
-    judged = recommendations.select("user_id").distinct().join(bought.select("user_id").distinct(), "user_id")
-    hits = recommendations.join(bought, ["user_id", "product_id"]).select("user_id").distinct().count()
-    n = judged.count()
-    return hits / n if n else 0.0
+    buyers = bought.select("user_id").distinct()
+    judged = recommendations.select("w", "user_id").distinct().join(buyers, "user_id")
+    hits = recommendations.join(bought, ["user_id", "product_id"]).select("w", "user_id").distinct()
+    rates = (
+        judged.groupBy("w").agg(F.count(F.lit(1)).alias("n"))
+        .join(hits.groupBy("w").agg(F.count(F.lit(1)).alias("h")), "w", "left")
+        .collect()
+    )
+    return {r.w: (r.h or 0) / r.n for r in rates if r.n}
 
 
 WEIGHTS = (0.0, 0.05, 0.1, 0.3, 1.0)
@@ -96,28 +101,27 @@ def repurchase_recommender(
 
     Scores blend how much everyone buys a product with how often the
     customer's own orders held it.  The blend weight is learnt inside the
-    training period: each candidate weight recommends from the purchases
-    before the last ``validation_days`` and is scored by the hit rate on
-    those last days; the best weight (the smallest on ties) is then refitted
-    on all purchases before ``cutoff``.
+    training period: every candidate weight recommends from the purchases
+    before the last ``validation_days`` in one pass, and is scored by its hit
+    rate on those last days; the best weight (the smallest on ties) is then
+    refitted on all purchases before ``cutoff``.
     """
-    bought = _purchases(order_items, shop_orders, products)
+    bought = materialize(_purchases(order_items, shop_orders, products))
     train = bought.where(F.col("order_date") < ntz(cutoff))
     split = cutoff - dt.timedelta(days=validation_days)
     early = train.where(F.col("order_date") < ntz(split))
     late = train.where(F.col("order_date") >= ntz(split))
-    early_users = early.select("user_id").distinct()
-    best_w, best_rate = WEIGHTS[0], -1.0
-    for w in WEIGHTS:
-        rate = hit_rate(_recommend(early, early_users, w, k), late)
-        if rate > best_rate:
-            best_w, best_rate = w, rate
+    rates = hit_rates(_top(_candidates(early, early.select("user_id").distinct(), k), list(WEIGHTS), k), late)
+    best_w = max(WEIGHTS, key=lambda w: (rates.get(float(w), 0.0), -w))
     customers = (
         shop_orders.where(F.col("users_id").isNotNull() & (F.col("order_date") < ntz(cutoff)))
         .select(F.col("users_id").alias("user_id"))
         .distinct()
     )
-    return _recommend(train, customers, best_w, k)
+    top = _top(_candidates(train, customers, k), [best_w], k)
+    return top.select(
+        "user_id", F.col("rank").cast("int").alias("rank"), "product_id", F.col("score").cast("double").alias("score")
+    )
 
 
 FEATURES = [

@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.functions.storage import new_folder
+from brewlake.functions.storage import materialize, new_folder
 from brewlake.operators import cart_changes, catalog_changes, user_changes
 from brewlake.sources import ingest
 from brewlake.sources import requests as rq
 from brewlake.sources.tables import Shop
 
 
-def _feed(s: Shop, route: str) -> DataFrame:
-    return rq.feed(s.api_requests, route, keep_malformed=True)
+def _feed(s: Shop, route: str, keep_malformed: bool = True) -> DataFrame:
+    """One route's requests, parsed once: each job reads its feed in several branches."""
+    return materialize(rq.feed(s.api_requests, route, keep_malformed=keep_malformed))
 
 
 def cart_add_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def cart_add_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cart_remove_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Shop(spark, tables_dir)
-    removals = rq.feed(s.api_requests, rq.CART_REMOVE)
+    removals = _feed(s, rq.CART_REMOVE, keep_malformed=False)
     out = cart_changes.cart_remove_apply(removals, s.cart, s.cart_items, new_folder(spark, "cart-remove"))
     return out["cart_items"].select("id", "cart_id", "product_id", "variant_id", "size_id", "qty")
 
@@ -45,7 +46,7 @@ def checkout_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _uploads(s: Shop, routes: list[str]) -> DataFrame:
-    return ingest.upload_manifest(s.api_requests).where(F.col("accepted") & F.col("route").isin(routes))
+    return materialize(ingest.upload_manifest(s.api_requests).where(F.col("accepted") & F.col("route").isin(routes)))
 
 
 def product_create_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def product_update_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_delete_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Shop(spark, tables_dir)
     return catalog_changes.product_delete_apply(
-        rq.feed(s.api_requests, rq.PRODUCT_DELETE), s.products, s.product_img, s.product_links, s.cart_items,
+        _feed(s, rq.PRODUCT_DELETE, keep_malformed=False), s.products, s.product_img, s.product_links, s.cart_items,
         s.order_items, new_folder(spark, "product-delete"),
     )
 
@@ -90,7 +91,7 @@ def category_rename_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_delete_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Shop(spark, tables_dir)
     return catalog_changes.category_delete_apply(
-        rq.feed(s.api_requests, rq.CATEGORY_DELETE), s.lookups, s.products, s.product_img, s.product_links,
+        _feed(s, rq.CATEGORY_DELETE, keep_malformed=False), s.lookups, s.products, s.product_img, s.product_links,
         s.cart_items, s.order_items, new_folder(spark, "category-delete"),
     )
 
