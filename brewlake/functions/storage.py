@@ -54,9 +54,3 @@ def materialize(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
-
-
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a new Parquet folder and return the written table."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -13,15 +13,11 @@ same inputs writes the same tables, and free of any global sort.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.sources.sinks import write_tables
 
-REJECT_SCHEMA = "seq bigint, reason string"
-
 
 def max_id(df: DataFrame, col: str = "id") -> int:
     """The largest id of a table (0 when empty); one number, taken to the driver."""
@@ -44,7 +40,3 @@ def save(folder: str, tables: dict[str, DataFrame], rejects: DataFrame | None =
     if rejects is not None:
         out["rejects"] = rejects.select("seq", "reason")
     return write_tables(out, folder)
-
-
-def table_path(folder: str, name: str) -> str:
-    return os.path.join(folder, f"{name}.parquet")

@@ -13,7 +13,6 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from brewlake.sources.schema import DEFAULTS, SCHEMAS
 
@@ -96,7 +95,3 @@ def lookup(lookups: DataFrame, kind: str, name_col: str = "name", id_col: str =
 def links(product_links: DataFrame, kind: str) -> DataFrame:
     """Rows of one kind of the product link tables."""
     return product_links.where(F.col("kind") == kind)
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
