@@ -1,5 +1,5 @@
 -- Product pairs on at least five baskets, with support and lift.
-WITH b AS (SELECT DISTINCT order_id, product_id FROM order_items WHERE product_id IS NOT NULL),
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_items WHERE product_id IS NOT NULL AND order_id IS NOT NULL),
      n AS (SELECT count(DISTINCT order_id)::DOUBLE AS n FROM b),
      s AS (SELECT product_id, count(*) AS c FROM b GROUP BY product_id),
      p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_ab

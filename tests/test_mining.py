@@ -21,7 +21,7 @@ def shop(spark, medium):
 
 def _baskets(order_items):
     b = defaultdict(set)
-    for r in order_items.select("order_id", "product_id").where("product_id IS NOT NULL").collect():
+    for r in order_items.select("order_id", "product_id").where("product_id IS NOT NULL AND order_id IS NOT NULL").collect():
         b[r.order_id].add(r.product_id)
     return [frozenset(x) for x in b.values() if x]
 
