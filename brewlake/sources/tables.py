@@ -49,6 +49,30 @@ def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(tables_dir, table)), table)
 
 
+def read_database_table(
+    spark: SparkSession, url: str, table: str, properties: dict[str, str], partitions: int = 64
+) -> DataFrame:
+    """Read one table straight from the shop's database over JDBC, in ``partitions`` id ranges.
+
+    The id bounds come from one ``min/max`` query; each partition then reads
+    its own id range in parallel.  The result has the declared schema.
+    """
+    bounds = spark.read.jdbc(url, f"(SELECT min(id) AS lo, max(id) AS hi FROM {table}) AS b", properties=properties).first()
+    if bounds is None or bounds["lo"] is None:
+        df = spark.read.jdbc(url, table, properties=properties)
+    else:
+        df = spark.read.jdbc(
+            url,
+            table,
+            column="id",
+            lowerBound=int(bounds["lo"]),
+            upperBound=int(bounds["hi"]) + 1,
+            numPartitions=partitions,
+            properties=properties,
+        )
+    return conform(df, table)
+
+
 class Shop:
     """The shop's tables in one folder, loaded lazily and typed.
 

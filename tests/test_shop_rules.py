@@ -139,3 +139,13 @@ def test_history_month_ignores_the_year(spark):
     users = table(spark, "users", [{"id": 1, "email": "a@b.c"}])
     counts = orders.order_history_count(users, shop_orders).first()
     assert counts.total_items == 1
+
+
+def test_size_can_be_priced_by_the_products_own_size(spark):
+    c = shop_catalog(spark)
+    cart, items = one_cart(spark, [{"product_id": 11, "size_id": 1}])
+    req = spark.createDataFrame([(1, T0, 1, 1)], "seq long, ts timestamp_ntz, user_id long, method_id long")
+    r = checkout.order_totals(
+        req, cart, items, c["products"], c["product_links"], c["promotions"], c["lookups"], size_lookup="product_size"
+    ).first()
+    assert r.total == money(23760)
