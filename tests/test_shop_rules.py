@@ -149,3 +149,18 @@ def test_size_can_be_priced_by_the_products_own_size(spark):
         req, cart, items, c["products"], c["product_links"], c["promotions"], c["lookups"], size_lookup="product_size"
     ).first()
     assert r.total == money(23760)
+
+
+def test_best_discount_charges_each_line_once(spark):
+    c = shop_catalog(spark)
+    cart, items = one_cart(spark, [{"product_id": 2}])
+    lines = checkout.checkout_lines(
+        cart, items, c["products"], c["product_links"], c["promotions"], T0, discounts="best"
+    ).collect()
+    assert [(r.subtotal, r.applied, r.discount_id) for r in lines] == [(money(17100), True, 1)]
+    late = checkout.checkout_lines(
+        cart, items, c["products"], c["product_links"], c["promotions"], D_END + dt.timedelta(days=1), discounts="best"
+    ).collect()
+    assert [(r.subtotal, r.applied, r.discount_id) for r in late] == [(money(19000), False, None)]
+    total = checkout.cart_totals(cart, items, c["products"], c["product_links"], c["promotions"], T0, discounts="best")
+    assert total.first().cart_total == Decimal("17100")
