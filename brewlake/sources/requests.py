@@ -83,10 +83,10 @@ ADMIN_USER_UPDATE = "PUT /admin/:id/update"
 PROFILE_UPLOAD = "POST /user/profile/upload"
 ADMIN_PROFILE_UPLOAD = "POST /admin/user/:id/profile/upload"
 
-_SIZES = "array<struct<size_id:bigint,size_name:string,price:decimal(12,2)>>"
+SIZES_TYPE = "array<struct<size_id:bigint,size_name:string,price:decimal(12,2)>>"
 _PRODUCT = (
     f"name string, description string, stock bigint, category_id bigint, images array<string>, "
-    f"variants array<bigint>, sizes {_SIZES}, base_price bigint"
+    f"variants array<bigint>, sizes {SIZES_TYPE}, base_price bigint"
 )
 _USER_UPDATE = "username string, phone string, address string, password string"
 _UPLOAD = "filename string, bytes bigint"
@@ -217,7 +217,7 @@ def feed(requests: DataFrame, route: str, keep_malformed: bool = False) -> DataF
     base = [F.col("seq"), F.col("ts"), F.col("user_id"), F.col("path_id"), F.col("malformed")]
     if route in BODY_SCHEMAS:
         body = F.from_json(F.col("body"), BODY_SCHEMAS[route])
-        names = [f.strip().split(" ")[0] for f in _split_ddl(BODY_SCHEMAS[route])]
+        names = body_fields(route)
         # Body fields that repeat a log column (the cart body's user_id) are
         # checked for type but not kept: the shop takes the user from the token.
         fields = [body.getField(n).alias(n) for n in names if n not in ("seq", "ts", "user_id", "path_id", "malformed")]
@@ -229,6 +229,11 @@ def feed(requests: DataFrame, route: str, keep_malformed: bool = False) -> DataF
     return out
 
 
+def body_fields(route: str) -> list[str]:
+    """Names of the JSON body fields a route declares."""
+    return [f.strip().split(" ")[0] for f in _split_ddl(BODY_SCHEMAS[route])]
+
+
 def _split_ddl(ddl: str) -> list[str]:
     """Split a DDL field list on top-level commas."""
     parts, depth, cur = [], 0, ""

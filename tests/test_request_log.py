@@ -50,7 +50,7 @@ def body_ok(route: str, body):
         return False, {}
     if not isinstance(obj, dict):
         return False, {}
-    fields = [f.strip().split(" ")[0] for f in rq._split_ddl(rq.BODY_SCHEMAS[route])]
+    fields = rq.body_fields(route)
     for f in fields:
         v = obj.get(f)
         if v is None:
