@@ -220,7 +220,12 @@ def feed(requests: DataFrame, route: str, keep_malformed: bool = False) -> DataF
         names = body_fields(route)
         # Body fields that repeat a log column (the cart body's user_id) are
         # checked for type but not kept: the shop takes the user from the token.
-        fields = [body.getField(n).alias(n) for n in names if n not in ("seq", "ts", "user_id", "path_id", "malformed")]
+        # A malformed request's body carries no trustworthy field values.
+        fields = [
+            F.when(~F.col("malformed"), body.getField(n)).alias(n)
+            for n in names
+            if n not in ("seq", "ts", "user_id", "path_id", "malformed")
+        ]
         out = df.select(*base, *fields)
     else:
         out = df.select(*base, F.col("query"))
