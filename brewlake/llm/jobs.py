@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import packing
+from brewlake.llm import packing, simhash
 
 #: Tokenizer file (in the folder TOKENIZER_DIR) and end-of-document id of the training runs.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -24,3 +24,15 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+#: Words in a shingle, and bits in which near-duplicate fingerprints may differ.
+SHINGLE, MAX_BITS = 4, 4
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the group of near-duplicates that it belongs to."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), SHINGLE, MAX_BITS)
+    return found.select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+    )
