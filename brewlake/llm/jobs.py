@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import packing, simhash
+from brewlake.llm import line_runs, packing, simhash, url_rules
 
 #: Tokenizer file (in the folder TOKENIZER_DIR) and end-of-document id of the training runs.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -36,3 +36,29 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+#: The crawl's rules: top-level domains and language sections that are wanted or not.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the url rules allow or block each page, and by which rule."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    host, path = url_rules.host_and_path(F.col("url"))
+    judged = url_rules.judge(pages, rules)
+    return pages.join(judged, "url", "left").select(
+        "page_id", host.alias("host"), path.alias("path"), "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict")
+    )
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the runs of lines that an earlier document or line already has."""
+    return line_runs.drop_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
