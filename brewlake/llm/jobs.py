@@ -5,10 +5,10 @@ Each job takes ``(spark, tables_dir)`` and returns its whole result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import line_runs, packing, simhash, url_rules
+from brewlake.llm import language, line_runs, packing, simhash, url_rules
 
 #: Tokenizer file (in the folder TOKENIZER_DIR) and end-of-document id of the training runs.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -62,3 +62,19 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the runs of lines that an earlier document or line already has."""
     return line_runs.drop_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+#: Public vocabulary whose pieces tell languages apart.
+VOCABULARY = "piece_bpe_32k.model"
+
+
+def held_out() -> Column:
+    """A third of the documents, by checksum of the id, that no language model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model of the labelled documents that are not held out."""
+    documents = _table(spark, tables_dir, "documents")
+    model = language.train(documents.where(~held_out()), VOCABULARY)
+    return language.identify(documents, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
