@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import language, line_runs, packing, simhash, url_rules
+from brewlake.llm import html_text, language, line_runs, packing, simhash, url_rules
 
 #: Tokenizer file (in the folder TOKENIZER_DIR) and end-of-document id of the training runs.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -78,3 +78,9 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents")
     model = language.train(documents.where(~held_out()), VOCABULARY)
     return language.identify(documents, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    found = html_text.extract(_table(spark, tables_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
