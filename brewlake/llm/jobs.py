@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import html_text, language, line_runs, packing, simhash, url_rules
+from brewlake.llm import html_text, language, line_runs, packing, personal, simhash, url_rules
 
 #: Tokenizer file (in the folder TOKENIZER_DIR) and end-of-document id of the training runs.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -84,3 +84,13 @@ def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     found = html_text.extract(_table(spark, tables_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much personal data every document holds, and where."""
+    found = personal.find_personal_data(_table(spark, tables_dir, "documents"))
+    sure = F.filter("spans", lambda s: s["pattern"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda kind: F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = map(of, ("email", "ip", "card", "phone"))
+    return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
