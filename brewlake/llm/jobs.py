@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import html_text, language, line_runs, packing, personal, simhash, url_rules
+from brewlake.llm import html_text, language, licenses, line_runs, packing, personal, simhash, url_rules
 
 #: Tokenizer file (in the folder TOKENIZER_DIR) and end-of-document id of the training runs.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -94,3 +94,32 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     of = lambda kind: F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     counts = map(of, ("email", "ip", "card", "phone"))
     return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+#: Phrases that name a license wherever they occur.
+LICENSE_PHRASES = [
+    ("gpl", "gnu general public license"),
+    ("apache", "apache license"),
+    ("cc-by", "cc by"),
+    ("mit", "mit license"),
+]
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document names by a phrase or by its notice."""
+    phrases = [licenses.Template(label, text, phrase=True) for label, text in LICENSE_PHRASES]
+    found = licenses.scan(_table(spark, tables_dir, "documents"), [*phrases, *licenses.notices()])
+    matches = F.coalesce("matches", F.array())
+    base = F.filter(matches, lambda m: m["phrase"])
+    starts = F.transform(base, lambda m: m["first_word"])
+    named = lambda found: F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda m: m["label"]))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        named(base).alias("base_labels"),
+        named(matches).alias("labels"),
+        F.coalesce(F.array_max(F.transform(matches, lambda m: m["cover"])), F.lit(0.0)).alias("score"),
+    )
