@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import html_text, language, licenses, line_runs, packing, personal, simhash, url_rules
+from brewlake.llm import decontaminate, html_text, language, licenses, line_runs, packing, personal, simhash, url_rules, vector_graph
 
 #: Tokenizer file (in the folder TOKENIZER_DIR) and end-of-document id of the training runs.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -123,3 +123,19 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         named(matches).alias("labels"),
         F.coalesce(F.array_max(F.transform(matches, lambda m: m["cover"])), F.lit(0.0)).alias("score"),
     )
+
+
+def find_test_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which benchmark items each document holds, and how much of them."""
+    found = decontaminate.find_test_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "score", "last_word")
+
+
+#: Cosine from which two embeddings of a label count as near-duplicates.
+COSINE = 0.93
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near-duplicates every embedding has, its group, and whether it stays as the group's first."""
+    found = vector_graph.near_duplicates(_table(spark, tables_dir, "embeddings"), COSINE)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

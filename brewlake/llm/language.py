@@ -140,6 +140,28 @@ def _scorer(model: Model) -> Scorer:
     return Scorer(model)
 
 
+def _predict(texts: pa.Array, model: Model) -> tuple[list[str], list[float]]:
+    """Language and score of each text."""
+    langs, scores = [], []
+    scorer = _scorer(model) if model.languages else None
+    # A few hundred texts at a time bound the words in memory.
+    for at in range(0, len(texts), 256):
+        part = texts.slice(at, 256).to_pylist()
+        split = [t.lower().split() if t and scorer and any(map(str.isalpha, t)) else None for t in part]
+        if scorer:
+            scorer.learn(set().union(*(w for w in split if w)))
+        for words in split:
+            if not words:
+                langs.append(UNKNOWN)
+                scores.append(0.0)
+                continue
+            logs = scorer.text(words)
+            best = int(logs.argmax())
+            langs.append(model.languages[best])
+            scores.append(float(1 / np.exp(logs - logs[best]).sum()))
+    return langs, scores
+
+
 def identify(documents: DataFrame, model: Model) -> DataFrame:
     """``(doc_id, lang_pred, score)`` of every row.
 
@@ -151,24 +173,19 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _scorer(model) if model.languages else None
         for batch in batches:
-            langs, scores = [], []
-            # A few hundred texts at a time bound the words in memory.
-            for at in range(0, batch.num_rows, 256):
-                texts = batch.column(1).slice(at, 256).to_pylist()
-                split = [t.lower().split() if t and scorer and any(map(str.isalpha, t)) else None for t in texts]
-                if scorer:
-                    scorer.learn(set().union(*(w for w in split if w)))
-                for words in split:
-                    if not words:
-                        langs.append(UNKNOWN)
-                        scores.append(0.0)
-                        continue
-                    logs = scorer.text(words)
-                    best = int(logs.argmax())
-                    langs.append(model.languages[best])
-                    scores.append(float(1 / np.exp(logs - logs[best]).sum()))
+            langs, scores = _predict(batch.column(1), model)
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=["doc_id", "lang_pred", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+
+
+def drop_unidentified(documents: DataFrame, model: Model) -> DataFrame:
+    """``documents`` without those whose language is 'und'; all their columns stay."""
+    place = documents.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([lang != UNKNOWN for lang in _predict(batch.column(place), model)[0]], pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)

@@ -113,3 +113,12 @@ def near_duplicates(documents: DataFrame, shingle: int, max_bits: int, seed: int
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     names = named.join(smallest, "component").select("fp", "component_id")
     return prints.join(names, "fp").select("doc_id", "fp", "component_id")
+
+
+def drop_near_duplicates(documents: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``documents`` with one document of each group, that with the smallest ``doc_id``; all their columns stay.
+
+    Rows without ``doc_id`` stay, as do rows that repeat the ``doc_id`` that stays.
+    """
+    others = near_duplicates(documents, shingle, max_bits).where(F.col("doc_id") != F.col("component_id"))
+    return documents.join(others.select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
