@@ -31,13 +31,17 @@ def test_stages_on_few_rows(spark, tmp_path):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_whole_table(spark, data_root, folder):
+def test_whole_table(spark, data_root, folder, tmp_path):
     tables = f"{data_root}/{folder}"
-    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    before = docs.count()
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, tables).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    kept = {r.doc_id: r.text for r in docs.collect()}
+    assert 0.5 * before < len(kept) < before
     items = [b" " + b" ".join(words_of(r.text)) + b" " for r in spark.read.parquet(f"{tables}/benchmark.parquet").collect() if r.text]
-    pieces = corpus_pipeline.run(spark, tables).collect()
-    kept = {r.doc_id for r in pieces}
-    assert 0.5 * len(texts) < len(kept) < len(texts)
-    held = {i for i, t in texts.items() if any(x in b" " + b" ".join(words_of(t)) + b" " for x in items)}
-    assert held and not held & kept
+    assert not [i for i, t in kept.items() if any(x in b" " + b" ".join(words_of(t)) + b" " for x in items)]
+    pieces = corpus_pipeline.pack_sequences(spark, docs, tables).collect()
+    assert {r.doc_id for r in pieces} == kept.keys()
     assert sum(len(np.frombuffer(bytes(r.ids), "<u4")) for r in pieces) == sum(r.length for r in pieces)
