@@ -28,8 +28,12 @@ START = "▁"
 #: Longer words are scored in stretches of so many characters, so that products stay in range.
 STRETCH = 40
 #: Scored words kept per worker, to bound its memory.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
+#: Multiplier of the hash of letters, and leading bits by which hashes are looked up.
+FACTOR, LEADING = 0x9E3779B97F4A7C15, 20
 UNKNOWN = "und"
+#: Bytes of letters, and of all characters beyond ASCII, stay; others part words.
+LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 
 
 @dataclass(frozen=True)
@@ -86,34 +90,76 @@ class Scorer:
         counts = np.frombuffer(model.counts).reshape(-1, len(model.languages)) + smoothing
         chance = counts / counts.sum(0)
         self.pieces = {pieces.id_to_piece(i): i for i in range(len(counts)) if not pieces.is_control(i) and not pieces.is_byte(i)}
-        self.longest = max(map(len, self.pieces))
         # The last row is for a letter that is no piece: the same in all languages.
         self.chance = np.vstack([chance, np.full(len(model.languages), chance.min())])
-        self.words: dict[str, int] = {}
+        # Every start of a piece by its hash, with the piece or -1, so that a search stops where no piece goes on.
+        starts = {piece[:n]: -1 for piece in self.pieces for n in range(1, len(piece) + 1)} | self.pieces
+        hashes = np.array([self.hash(start) for start in starts], np.uint64)
+        order = np.argsort(hashes)
+        # The largest hash ends the table, so that a search always stops.
+        self.hashes = np.append(hashes[order], np.uint64(2**64 - 1))
+        self.found = np.append(np.array(list(starts.values()))[order], -2)
+        # Hashes are looked up from the first one with the same leading bits.
+        self.first = np.searchsorted(self.hashes >> np.uint64(64 - LEADING), np.arange(1 << LEADING).astype(np.uint64))
+        self.words: dict[bytes, int] = {}
         self.scores = np.zeros((KEPT_WORDS, len(model.languages)))
 
+    @staticmethod
+    def hash(text: str) -> int:
+        out = 0
+        for letter in text:
+            out = ((out ^ ord(letter)) * FACTOR) % 2**64
+        return out
+
+    def lookup(self, hashes: np.ndarray) -> np.ndarray:
+        """The piece of each hash, -1 where one only starts so, -2 where none does."""
+        at = self.first[hashes >> np.uint64(64 - LEADING)]
+        behind = np.flatnonzero(self.hashes[at] < hashes)
+        while len(behind):  # few, as hardly any two share their leading bits
+            at[behind] += 1
+            behind = behind[self.hashes[at[behind]] < hashes[behind]]
+        return np.where(self.hashes[at] == hashes, self.found[at], -2)
+
+    def segments(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Word, start, end and piece of every piece in the words, ordered by end."""
+        letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        word = np.repeat(np.arange(len(words)), sizes)
+        place = np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        left = sizes[word] - place
+        on, hashes, n = np.arange(len(letters)), np.zeros(len(letters), np.uint64), 0
+        parts = []
+        while len(on):
+            hashes = (hashes ^ letters[on + n]) * np.uint64(FACTOR)
+            n += 1
+            piece = self.lookup(hashes)
+            if n == 1:
+                single = np.where(piece < 0, len(self.chance) - 1, piece)
+                parts.append((on, place[on] + 1, single))
+            else:
+                parts.append((on[piece >= 0], place[on[piece >= 0]] + n, piece[piece >= 0]))
+            go = (piece > -2) & (left[on] > n)
+            on, hashes = on[go], hashes[go]
+        at, end, piece = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(end.astype(np.int8), kind="stable")
+        at, end, piece = at[order], end[order], piece[order]
+        return word[at], place[at], end, piece
+
     def forward(self, words: list[str]) -> np.ndarray:
-        """Log of the summed probability of all segmentations of each word (at most STRETCH + 1 characters)."""
-        find, unknown = self.pieces.get, len(self.chance) - 1
-        steps: list[tuple[list, list, list]] = [([], [], []) for _ in range(STRETCH + 2)]  # by end: word, start, piece
-        for k, word in enumerate(words):
-            for i in range(len(word)):
-                for j in range(i + 1, min(len(word), i + self.longest) + 1):
-                    piece = find(word[i:j], unknown if j == i + 1 else None)
-                    if piece is not None:
-                        for column, x in zip(steps[j], (k, i, piece)):
-                            column.append(x)
-        total = np.zeros((len(words), STRETCH + 2, self.chance.shape[1]))
-        total[:, 0] = 1
-        for j, (word, start, piece) in enumerate(steps):
-            if word:
-                word = np.array(word)
-                parts = total[word, np.array(start)] * self.chance[np.array(piece)]
-                heads = np.flatnonzero(np.diff(word, prepend=-1))
-                total[word[heads], j] = np.add.reduceat(parts, heads)
-        return np.log(total[np.arange(len(words)), [len(w) for w in words]])
-
-    def learn(self, words: set[str]) -> None:
+        """Log of the summed probability of all segmentations of each word (at most STRETCH characters)."""
+        word, start, end, piece = self.segments(words)
+        total = np.zeros((STRETCH + 1, len(words), self.chance.shape[1]))
+        total[0] = 1
+        edges = np.searchsorted(end, np.arange(STRETCH + 2))
+        for j in range(1, STRETCH + 1):
+            part = slice(edges[j], edges[j + 1])
+            if part.start < part.stop:
+                ways = total[start[part], word[part]] * self.chance[piece[part]]
+                for c in range(ways.shape[1]):
+                    total[j, :, c] = np.bincount(word[part], weights=ways[:, c], minlength=len(words))
+        return np.log(total[[len(w) for w in words], np.arange(len(words))])
+
+    def learn(self, words: set[bytes]) -> None:
         """Score the words that are not known yet."""
         new = [w for w in words if w not in self.words]
         if len(self.words) + len(new) > len(self.scores):
@@ -123,14 +169,16 @@ class Scorer:
                 self.scores = np.zeros((len(new), self.scores.shape[1]))
         for at in range(0, len(new), 4096):
             part = new[at : at + 4096]
-            stretches = [(k, (START + w)[i : i + STRETCH]) for k, w in enumerate(part) for i in range(0, len(w) + 1, STRETCH)]
+            marked = [START + w.decode(errors="replace") for w in part]
+            stretches = [(k, w[i : i + STRETCH]) for k, w in enumerate(marked) for i in range(0, len(w), STRETCH)]
             owner = np.array([k for k, _ in stretches])
             logs = np.vstack([self.forward([s for _, s in stretches[i : i + 8192]]) for i in range(0, len(stretches), 8192)])
             first = len(self.words)
             self.scores[first : first + len(part)] = np.add.reduceat(logs, np.flatnonzero(np.diff(owner, prepend=-1)))
             self.words.update(zip(part, range(first, first + len(part))))
 
-    def text(self, words: list[str]) -> np.ndarray:
+    def text(self, words: list[bytes]) -> np.ndarray:
+        """Log probability of a text's words in each language."""
         index = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
         return sum((self.scores[index[i : i + 65536]].sum(0) for i in range(0, len(index), 65536)), np.zeros(self.scores.shape[1]))
 
@@ -147,7 +195,7 @@ def _predict(texts: pa.Array, model: Model) -> tuple[list[str], list[float]]:
     # A few hundred texts at a time bound the words in memory.
     for at in range(0, len(texts), 256):
         part = texts.slice(at, 256).to_pylist()
-        split = [t.lower().split() if t and scorer and any(map(str.isalpha, t)) else None for t in part]
+        split = [t.lower().encode().translate(LETTERS).split() if t and scorer and any(map(str.isalpha, t)) else None for t in part]
         if scorer:
             scorer.learn(set().union(*(w for w in split if w)))
         for words in split:

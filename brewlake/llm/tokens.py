@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 #: A byte that UTF-8 never uses; it stands for the end of a word while merging.
 WORD_END = b"\xff"
 #: Words kept per worker, to bound its memory.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 400_000
 
 
 def tokenizer_path(name: str) -> str:
