@@ -76,6 +76,7 @@ def repeated_lines(documents: DataFrame, min_words: int) -> DataFrame:
     runs = materialize(counting_runs(documents, min_words))
     place = F.struct(*DOCUMENT, "first")
     original = runs.groupBy("run").agg(F.min(place).alias("original"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).drop("n")
+    original = materialize(original)  # so that a very common run is split in the join
     later = runs.join(original, "run").where(place > F.col("original"))
     return (
         later.select(*DOCUMENT, F.explode(F.sequence("first", "last")).alias("pos"))
