@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import re
-from urllib.parse import unquote_plus
+from types import SimpleNamespace
+from urllib.parse import quote_plus, unquote_plus
 
 import pytest
 
@@ -79,3 +80,20 @@ def test_search_counts_match_brute_force(spark, data_root, folder):
     assert set(got) == set(want)
     diff = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
     assert not diff, list(diff.items())[:5]
+
+
+def test_odd_search_texts_and_pages(spark, small):
+    """Escapes before wildcards, texts that look like a count, and pages beyond any number of results."""
+    s = Shop(spark, small)
+    names = ["Mocha a\\b 100%", "#0 Blend", "a_b", "x", "", None]
+    products = s.products.limit(len(names)).collect()
+    products = spark.createDataFrame([{**p.asDict(), "name": n} for p, n in zip(products, names)], s.products.schema)
+    texts = ["a\\\\", "a\\\\%", "\\%", "100\\%", "a\\_b", "#0", "", "%", "_", "______", "characters:0", "text:x", "\\\\\\%", "b\\"]
+    paths = [f"/products?q={quote_plus(q)}" for q in texts] + ["/products?q=x&page=4000000000000000000", "/products?q=&page=2&limit=4"]
+    rows = [{"seq": i, "method": "GET", "path": path} for i, path in enumerate(paths)]
+    schema = s.api_requests.schema
+    log = spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], "struct<" + ",".join(f"`{f.name}`:{f.dataType.simpleString()}" for f in schema) + ">")
+    got = activity.search_log_results(rq.classify(log), products, s.product_links, s.lookups).collect()
+    shop = SimpleNamespace(products=products, product_links=s.product_links, lookups=s.lookups, api_requests=log)
+    assert {r.seq: (r.q, r.total_items) for r in got} == brute_force(shop)
+    assert {r.seq: r.on_page for r in got if r.seq >= len(texts)} == {len(texts): 0, len(texts) + 1: 2}
