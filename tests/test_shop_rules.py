@@ -110,6 +110,19 @@ def test_repeated_adds_merge_into_one_line(spark, tmp_path):
     assert {r.seq: r.reason for r in out["rejects"].collect()} == {4: "zero_key_no_line", 5: "quantity"}
 
 
+def test_quantities_beyond_the_column_are_rejected(spark, tmp_path):
+    c = shop_catalog(spark)
+    adds = spark.createDataFrame(
+        [(1, T0, 1, 50, None, None, 3_000_000_000, False), (2, T0, 1, 50, None, None, 2_000_000_000, False), (3, T0, 1, 50, None, None, 2_000_000_000, False),
+         (4, T0, 2, 50, None, None, 7, False)],
+        "seq long, ts timestamp_ntz, user_id long, product_id long, variant_id long, size_id long, quantity long, malformed boolean",
+    )
+    out = cart_changes.cart_add_apply(adds, table(spark, "cart", []), table(spark, "cart_items", []), c["products"], c["lookups"], str(tmp_path / "adds"))
+    lines = cart_changes.cart_lines_by_user(out["cart"], out["cart_items"]).collect()
+    assert sorted((r.user_id, r.qty) for r in lines) == [(1, 2_000_000_000), (2, 7)]
+    assert {r.seq: r.reason for r in out["rejects"].collect()} == {1: "quantity", 3: "quantity"}
+
+
 def test_promotion_links_block_deletes(spark, tmp_path):
     c = shop_catalog(spark)
     empty_items = table(spark, "cart_items", [])
