@@ -11,10 +11,11 @@ body is NULL, empty, not a JSON object, or holds a field of the wrong JSON
 type, or when its path id is not an integer.  Missing fields are not
 malformed, and unknown fields are ignored.
 
-All parsing is JVM-side: ``from_json`` with a declared schema and a
-corrupt-record column detects bad JSON and numbers sent as strings, and a
-regular expression detects numbers, booleans, arrays or objects sent for a
-string field.
+All parsing is JVM-side.  ``from_json`` with the route's schema and a
+corrupt-record column detects bad JSON and anything but an integer in an
+integer field.  It would turn any value into text and accept quoted decimals,
+so those fields are first read as variants, which keep their JSON type; this
+also covers list entries and the fields inside them.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The shop's routes: (method, path pattern).  ``:id`` marks an id segment.
 ROUTES: list[tuple[str, str]] = [
@@ -115,11 +117,6 @@ BODY_SCHEMAS: dict[str, str] = {
     ADMIN_PROFILE_UPLOAD: _UPLOAD,
 }
 
-# Top-level string fields per route; a non-string JSON value there is a type error.
-STRING_FIELDS: dict[str, list[str]] = {
-    route: [m.group(1) for m in re.finditer(r"(?:^|, )(\w+) string", ddl)] for route, ddl in BODY_SCHEMAS.items()
-}
-
 _CORRUPT = "_corrupt_body"
 
 
@@ -127,10 +124,9 @@ def _route_regex(pattern: str) -> str:
     return "^" + re.escape(pattern).replace(":id", "[^/]+") + "$"
 
 
-def _priority(item: tuple[str, str]) -> tuple[int, int]:
+def _priority(pattern: str) -> tuple[int, int]:
     # Static segments win over id segments, as in the shop's router.
-    segs = item[1].split("/")
-    ids = [i for i, s in enumerate(segs) if s == ":id"]
+    ids = [i for i, s in enumerate(pattern.split("/")) if s == ":id"]
     return (len(ids), -(ids[0] if ids else 0))
 
 
@@ -139,25 +135,29 @@ def body_routes() -> list[str]:
     return [f"{m} {p}" for m, p in ROUTES if m in ("POST", "PUT")]
 
 
+def _known_route(method: str, path: Column) -> Column:
+    """The route of ``method`` that ``path`` fits and the place of its id segment, else NULL."""
+    found = F.lit(None)
+    for pattern in sorted((p for m, p in ROUTES if m == method), key=_priority, reverse=True):
+        place = pattern.split("/").index(":id") if ":id" in pattern else None
+        hit = path.rlike(_route_regex(pattern)) if ":id" in pattern else path == pattern
+        known = F.struct(F.lit(f"{method} {pattern}").alias("route"), F.lit(place).cast("int").alias("id_place"))
+        found = F.when(hit, known).otherwise(found)
+    return found
+
+
 def with_route(df: DataFrame) -> DataFrame:
-    """Add ``route``, ``path_only``, ``query`` and the raw ``path_id`` segment."""
-    path_only = F.split(F.col("path"), "\\?", 2).getItem(0)
-    query = F.when(F.col("path").contains("?"), F.expr("substr(path, instr(path, '?') + 1)"))
-    route: Column = F.lit(None).cast("string")
-    path_id: Column = F.lit(None).cast("string")
-    for method, pattern in sorted(ROUTES, key=_priority, reverse=True):
-        hit = (F.col("method") == method) & F.col("_path_only").rlike(_route_regex(pattern))
-        route = F.when(hit, F.lit(f"{method} {pattern}")).otherwise(route)
-        if ":id" in pattern:
-            pos = pattern.split("/").index(":id") + 1
-            path_id = F.when(hit, F.split(F.col("_path_only"), "/").getItem(pos - 1)).otherwise(path_id)
-    fallback = F.concat_ws(" ", F.col("method"), F.col("_path_only"))
+    """Add ``route``, ``path_only``, ``query`` and the raw ``path_id_raw`` segment."""
+    df = df.withColumn("path_only", F.split(F.col("path"), "\\?", 2).getItem(0))
+    known = F.lit(None)
+    for method in sorted({m for m, _ in ROUTES}):
+        known = F.when(F.col("method") == method, _known_route(method, F.col("path_only"))).otherwise(known)
     return (
-        df.withColumn("_path_only", path_only)
-        .withColumn("query", query)
-        .withColumn("route", F.coalesce(route, fallback))
-        .withColumn("path_id_raw", path_id)
-        .withColumnRenamed("_path_only", "path_only")
+        df.withColumn("query", F.when(F.col("path").contains("?"), F.expr("substr(path, instr(path, '?') + 1)")))
+        .withColumn("_known", known)
+        .withColumn("route", F.coalesce("_known.route", F.concat_ws(" ", F.col("method"), F.col("path_only"))))
+        .withColumn("path_id_raw", F.get(F.split("path_only", "/"), F.col("_known.id_place")))
+        .drop("_known")
     )
 
 
@@ -171,6 +171,39 @@ def one_per_seq(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["seq"])
 
 
+def _well_typed(value: Column, kind: T.DataType) -> Column:
+    """Whether a value read with ``_untyped_text`` has its declared type; a missing or null one has."""
+    if isinstance(kind, T.ArrayType):
+        fits = F.forall(value, lambda entry: _well_typed(entry, kind.elementType))
+    elif isinstance(kind, T.StructType):
+        fits = F.lit(True)
+        for f in kind.fields:
+            if not isinstance(f.dataType, T.LongType):
+                fits = fits & _well_typed(value.getField(f.name), f.dataType)
+    elif isinstance(kind, T.LongType):
+        fits = F.lit(True)
+    else:
+        names = "STRING|VOID" if isinstance(kind, T.StringType) else "BIGINT|DECIMAL.*|DOUBLE|VOID"
+        fits = F.schema_of_variant(value).rlike(f"^({names})$")
+    return F.coalesce(fits, F.lit(True))
+
+
+def _untyped_text(ddl: str) -> str:
+    """``ddl`` with texts and fractional numbers as variants, which keep the type they were sent with."""
+    return re.sub(r"\b(string|double|decimal\(\d+,\d+\))", "variant", ddl)
+
+
+def _bad_body(ddl: str) -> Column:
+    """Whether ``body`` is no JSON object or has a field of another type than ``ddl`` declares."""
+    parsed = F.from_json(
+        F.col("body"),
+        f"{_untyped_text(ddl)}, {_CORRUPT} string",
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
+    )
+    broken = parsed.isNull() | parsed.getField(_CORRUPT).isNotNull()
+    return broken | ~_well_typed(parsed, T.StructType.fromDDL(ddl))
+
+
 def classify(requests: DataFrame) -> DataFrame:
     """Routes, path ids and the malformed flag for every logged row.
 
@@ -184,17 +217,7 @@ def classify(requests: DataFrame) -> DataFrame:
     takes_body = F.col("route").isin(body_routes())
     bad_body = F.lit(False)
     for route, ddl in BODY_SCHEMAS.items():
-        parsed = F.from_json(
-            F.col("body"),
-            f"{ddl}, {_CORRUPT} string",
-            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-        )
-        wrong = parsed.isNull() | parsed.getField(_CORRUPT).isNotNull()
-        fields = STRING_FIELDS.get(route, [])
-        if fields:
-            alt = "|".join(fields)
-            wrong = wrong | F.col("body").rlike(f'"(?:{alt})"\\s*+:\\s*+(?!"|null\\b)')
-        bad_body = F.when(F.col("route") == route, wrong).otherwise(bad_body)
+        bad_body = F.when(F.col("route") == route, _bad_body(ddl)).otherwise(bad_body)
     empty = F.col("body").isNull() | (F.col("body") == "")
     body_malformed = takes_body & (empty | bad_body)
     return (
@@ -214,29 +237,65 @@ def feed(requests: DataFrame, route: str, keep_malformed: bool = False) -> DataF
     df = requests if "route" in requests.columns else classify(requests)
     df = df.where(F.col("route") == route)
     df = one_per_seq(df)
-    base = [F.col("seq"), F.col("ts"), F.col("user_id"), F.col("path_id"), F.col("malformed")]
+    base = ["seq", "ts", "user_id", "path_id", "malformed"]
     if route in BODY_SCHEMAS:
-        body = F.from_json(F.col("body"), BODY_SCHEMAS[route])
-        names = body_fields(route)
+        # A malformed request's body carries no trustworthy field values.
+        body = F.when(~F.col("malformed"), F.from_json(F.col("body"), BODY_SCHEMAS[route]))
         # Body fields that repeat a log column (the cart body's user_id) are
         # checked for type but not kept: the shop takes the user from the token.
-        # A malformed request's body carries no trustworthy field values.
-        fields = [
-            F.when(~F.col("malformed"), body.getField(n)).alias(n)
-            for n in names
-            if n not in ("seq", "ts", "user_id", "path_id", "malformed")
-        ]
-        out = df.select(*base, *fields)
+        names = [n for n in body_fields(route) if n not in base]
+        out = df.withColumn("_body", body).select(*base, *[F.col("_body").getField(n).alias(n) for n in names])
     else:
-        out = df.select(*base, F.col("query"))
+        out = df.select(*base, "query")
     if not keep_malformed:
         out = out.where(~F.col("malformed"))
     return out
 
 
+def with_body_fields(classified: DataFrame) -> DataFrame:
+    """All routes' typed body fields as columns, from one reading of each body.
+
+    A field has one type wherever it is declared.  It is NULL in requests of
+    routes that do not declare it and in malformed requests.
+    """
+    routes: dict[str, list[str]] = {}
+    types: dict[str, str] = {}
+    for route, ddl in BODY_SCHEMAS.items():
+        for field in _split_ddl(ddl):
+            name, kind = field.split(" ", 1)
+            if name not in classified.columns:
+                routes.setdefault(name, []).append(route)
+                types[name] = kind
+    body = F.when(~F.col("malformed"), F.from_json(F.col("body"), ", ".join(f"{n} {t}" for n, t in types.items())))
+    fields = [F.when(F.col("route").isin(routes[n]), F.col("_body").getField(n)).alias(n) for n in types]
+    return classified.withColumn("_body", body).select(*classified.columns, *fields)
+
+
+def with_zero_values(feed: DataFrame) -> DataFrame:
+    """Fields left out of a well-formed request as the shop stores them: 0 for numbers, empty for texts."""
+    zeros = {"string": F.lit(""), "bigint": F.lit(0).cast("bigint")}
+    out = {
+        name: F.when(F.col("malformed"), F.col(name)).otherwise(F.coalesce(name, zeros[kind]))
+        for name, kind in feed.dtypes
+        if kind in zeros and name not in ("seq", "user_id", "path_id")
+    }
+    if "images" in feed.columns:
+        out["images"] = F.transform("images", lambda image: F.coalesce(image, F.lit("")))
+    if "sizes" in feed.columns:
+        out["sizes"] = F.transform(
+            "sizes",
+            lambda size: F.struct(
+                F.coalesce(size["size_id"], F.lit(0)).alias("size_id"),
+                F.coalesce(size["size_name"], F.lit("")).alias("size_name"),
+                F.coalesce(size["price"], F.lit(0)).cast("decimal(12,2)").alias("price"),
+            ),
+        )
+    return feed.withColumns(out)
+
+
 def body_fields(route: str) -> list[str]:
     """Names of the JSON body fields a route declares."""
-    return [f.strip().split(" ")[0] for f in _split_ddl(BODY_SCHEMAS[route])]
+    return [f.split(" ")[0] for f in _split_ddl(BODY_SCHEMAS[route])]
 
 
 def _split_ddl(ddl: str) -> list[str]:

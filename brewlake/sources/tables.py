@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brewlake.sources.schema import DEFAULTS, SCHEMAS
 
@@ -34,7 +35,8 @@ def conform(df: DataFrame, table: str) -> DataFrame:
             c = F.col(f.name)
             if present[f.name] != f.dataType:
                 c = c.cast(f.dataType)
-            cols.append(c.alias(f.name))
+            # The default set for reading ends here; written tables don't carry it.
+            cols.append(c.alias(f.name, metadata={}) if f.name in defaults else c.alias(f.name))
         else:
             cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
     return df.select(*cols)
@@ -44,9 +46,27 @@ def table_path(tables_dir: str, table: str) -> str:
     return os.path.join(tables_dir, f"{table}.parquet")
 
 
+def _reading_schema(found: T.StructType, table: str) -> T.StructType:
+    """The declared columns with the types of the files and the value for files that lack them."""
+    types = {f.name: f.dataType for f in found.fields}
+    defaults = DEFAULTS.get(table, {})
+    fields = []
+    for f in SCHEMAS[table].fields:
+        # Spark's Parquet reader fills a column that a file lacks with this value.
+        absent = {"EXISTS_DEFAULT": str(defaults[f.name]).lower()} if f.name in defaults else {}
+        fields.append(T.StructField(f.name, types.get(f.name, f.dataType), True, absent))
+    return T.StructType(fields)
+
+
 def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Read one extract with its declared schema."""
-    return conform(spark.read.parquet(table_path(tables_dir, table)), table)
+    """Read one extract with its declared schema.
+
+    The extract's folder may hold older files beside newer ones: each column
+    is read from the files that have it and takes its default in the others.
+    """
+    path = table_path(tables_dir, table)
+    found = spark.read.parquet(path).schema
+    return conform(spark.read.schema(_reading_schema(found, table)).parquet(path), table)
 
 
 def read_database_table(

@@ -17,6 +17,7 @@ from brewlake.operators import quality
 from brewlake.sources import ingest
 from brewlake.sources import requests as rq
 from brewlake.sources.tables import Shop
+from tests.shop_rows import T0, table
 
 INT_FIELDS = {"product_id", "variant_id", "size_id", "quantity", "payment_id", "shipping_id", "method_id", "stock",
               "category_id", "base_price", "status", "bytes", "user_id"}
@@ -50,16 +51,25 @@ def body_ok(route: str, body):
         return False, {}
     if not isinstance(obj, dict):
         return False, {}
-    fields = rq.body_fields(route)
-    for f in fields:
-        v = obj.get(f)
-        if v is None:
-            continue
-        if f in INT_FIELDS and (isinstance(v, bool) or not isinstance(v, int) or abs(v) >= 2**63):
-            return False, obj
-        if f in rq.STRING_FIELDS.get(route, []) and not isinstance(v, str):
-            return False, obj
-    return True, obj
+    return all(fits(f, obj.get(f)) for f in rq.body_fields(route)), obj
+
+
+def fits(field: str, v) -> bool:
+    if v is None:
+        return True
+    if field in INT_FIELDS:
+        return isinstance(v, int) and not isinstance(v, bool) and abs(v) < 2**63
+    if field in ("subtotal", "price"):
+        return isinstance(v, (int, float)) and not isinstance(v, bool)
+    if field == "images":
+        return isinstance(v, list) and all(fits("image", x) for x in v)
+    if field == "variants":
+        return isinstance(v, list) and all(fits("variant_id", x) for x in v)
+    if field == "sizes":
+        return isinstance(v, list) and all(
+            x is None or isinstance(x, dict) and all(fits(k, x.get(k)) for k in ("size_id", "size_name", "price")) for x in v
+        )
+    return isinstance(v, str)
 
 
 def read_log(s: Shop):
@@ -84,13 +94,13 @@ def log(request, spark, data_root):
     return s, reqs, raw
 
 
-def test_ingest_counts(log):
+def test_ingest_counts(log, tmp_path):
     s, reqs, raw = log
     want = defaultdict(lambda: [0, 0, 0])
     for r in reqs.values():
         want[r["route"]][0] += 1
         want[r["route"]][2] += r["malformed"]
-    got = {r.route: (r.requests, r.duplicates, r.malformed) for r in ingest.request_log_ingest(s.api_requests).collect()}
+    got = {r.route: (r.requests, r.duplicates, r.malformed) for r in ingest.request_log_ingest(s.api_requests, str(tmp_path / "out")).collect()}
     assert got == {k: (v[0], raw[k] - v[0], v[2]) for k, v in want.items()}
 
 
@@ -182,3 +192,44 @@ def test_image_manifest(log):
     got = {r.seq: (r.route, r.target_id, r.filename, r.ext, r.accepted, r.stored_name)
            for r in ingest.image_manifest(s.api_requests).collect()}
     assert got == want
+
+
+# Made-up product bodies: (body, whether it is malformed).
+PRODUCT_BODIES = [
+    ('{"name":"Latte","stock":5,"images":["a.jpg"],"sizes":[{"size_id":1,"price":25000.5}]}', False),
+    ('{"name":"Latte","stock":5,"sizes":[{"size_id":1,"price":"25000"}]}', True),
+    ('{"name":"Latte","stock":5,"sizes":[{"size_id":1,"size_name":7}]}', True),
+    ('{"name":"Latte","stock":5,"sizes":[{"size_id":"1"}]}', True),
+    ('{"name":"Latte","stock":5,"images":["a.jpg",3]}', True),
+    ('{"name":"Latte","stock":5,"images":"a.jpg"}', True),
+    ('{"name":"Latte","stock":5,"images":null,"sizes":[null],"colour":3}', False),
+    ('{"name":12,"stock":5}', True),
+    ('{"name":"a \\"name\\": 3","stock":5}', False),
+    ('{"name":"Latte","stock":5.5}', True),
+    ('{"name":"Latte","stock":true}', True),
+    ('["name"]', True),
+    ('{"name":"Latte"', True),
+    ('{}', False),
+]
+
+
+def product_log(spark, bodies):
+    rows = [{"seq": i, "ts": T0, "method": "POST", "path": "/admin/product-create", "user_id": 1, "body": b}
+            for i, b in enumerate(bodies)]
+    return table(spark, "api_requests", rows)
+
+
+def test_wrong_types_inside_lists_are_malformed(spark):
+    log = product_log(spark, [b for b, _ in PRODUCT_BODIES])
+    got = {r.seq: r.malformed for r in rq.classify(log).collect()}
+    assert got == {i: bad for i, (_, bad) in enumerate(PRODUCT_BODIES)}
+
+
+def test_typed_feeds_are_read_back_by_route(spark, tmp_path):
+    log = product_log(spark, [b for b, _ in PRODUCT_BODIES])
+    counts = ingest.request_log_ingest(log.unionAll(log), str(tmp_path / "out")).collect()
+    bad = sum(b for _, b in PRODUCT_BODIES)
+    assert [tuple(r) for r in counts] == [(rq.PRODUCT_CREATE, len(PRODUCT_BODIES), len(PRODUCT_BODIES), bad)]
+    feed = ingest.read_feed(spark, str(tmp_path / "out"), rq.PRODUCT_CREATE)
+    assert "email" not in feed.columns
+    assert {r.seq: r.name for r in feed.collect()} == {0: "Latte", 6: "Latte", 8: 'a "name": 3', 13: None}

@@ -47,12 +47,12 @@ def _resumed(run, staged):
 
 def test_streams_resume_and_match_batch(spark, small, staged):
     s = Shop(spark, small)
+    root = tempfile.mkdtemp(prefix="stream-run-", dir="/tmp")
     # Both files are in place after the first job; the later jobs read them as they are.
     ingest_result = _resumed(lambda src, out, cp: jobs.request_stream_ingest(spark, src, out, cp, files_per_batch=1), staged)
-    assert _rows(ingest_result) == _rows(ingest.request_log_ingest(s.api_requests))
+    assert _rows(ingest_result) == _rows(ingest.request_log_ingest(s.api_requests, os.path.join(root, "whole")))
 
     src, _ = staged
-    root = tempfile.mkdtemp(prefix="stream-run-", dir="/tmp")
     carts = jobs.cart_stream_upsert(
         spark, src, s.cart, s.cart_items, s.products, s.lookups, os.path.join(root, "o"), os.path.join(root, "c"), files_per_batch=1
     )
