@@ -78,6 +78,17 @@ def group_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn(name, F.row_number().over(w).cast("long"))
 
 
+def spread_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
+    """``group_position`` for groups too large for one task; the keys must not be NULL.
+
+    Rows get their place in the order of keys and ``order`` over all tasks,
+    from which the place of their group's first row is taken off.
+    """
+    placed = global_position(df, [*[F.col(k) for k in keys], *order], name)
+    first = placed.groupBy(*keys).agg(F.min(name).alias(_OFFSET))
+    return placed.join(first, list(keys)).withColumn(name, F.col(name) - F.col(_OFFSET) + 1).drop(_OFFSET)
+
+
 def with_page(df: DataFrame, size: int, position: str = "position", name: str = "page") -> DataFrame:
     return df.withColumn(name, page_of(F.col(position), size))
 

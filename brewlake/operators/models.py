@@ -127,13 +127,18 @@ def repurchase_recommender(
 FEATURES = [
     "orders", "recency", "tenure", "spend", "orders_90", "orders_180", "months_active",
     "lines", "units", "requests", "requests_90", "cart_adds_90",
+    "account",
 ]
 
 
 def churn_features(
     shop_orders: DataFrame, order_items: DataFrame, requests: DataFrame, cutoff: dt.datetime
 ) -> DataFrame:
-    """One row per customer with an order before ``cutoff``: behaviour features from before it, and the label."""
+    """One row per customer with an order before ``cutoff``: features from before it, and the label.
+
+    ``account`` is the customer's id: ids are given in sign-up order, so it
+    tells old accounts from new ones.
+    """
     c = ntz(cutoff)
     dated = shop_orders.where(F.col("users_id").isNotNull() & F.col("order_date").isNotNull())
     before = dated.where(F.col("order_date") < c)
@@ -165,7 +170,7 @@ def churn_features(
         "_returned", F.lit(True)
     )
     out = per_user.join(per_user_req, "user_id", "left").join(later, "user_id", "left")
-    out = out.fillna(0, subset=["requests", "requests_90", "cart_adds_90"])
+    out = out.fillna(0, subset=["requests", "requests_90", "cart_adds_90"]).withColumn("account", F.col("user_id"))
     for f in FEATURES:
         out = out.withColumn(f, F.log1p(F.greatest(F.col(f).cast("double"), F.lit(0.0))))
     return out.withColumn("label", F.when(F.col("_returned"), 0.0).otherwise(1.0)).drop("_returned")

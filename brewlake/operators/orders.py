@@ -46,6 +46,37 @@ def _history_orders(shop_orders: DataFrame) -> DataFrame:
     )
 
 
+HISTORY = ["users_id", "order_id", "invoice", "order_date", "total", "status", "image", "position", "page"]
+
+
+def _history_rows(
+    chosen: DataFrame, order_items: DataFrame, products: DataFrame, product_img: DataFrame, lookups: DataFrame
+) -> DataFrame:
+    """The chosen orders that have a line whose product exists, as the history shows them.
+
+    The image is the smallest image URL over those products.
+    """
+    chosen = chosen.select("id", "users_id", "shipping_id", F.month("order_date").alias("month"), "invoice", "order_date", "total")
+    lines = (
+        order_items.select("order_id", "product_id")
+        .join(chosen.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+        .join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+        .join(smallest_image(product_img), "product_id", "left")
+        .groupBy(F.col("order_id").alias("id"))
+        .agg(F.coalesce(F.min("image"), F.lit("")).alias("image"))
+    )
+    return (
+        chosen.join(lines, "id")
+        .join(status_names(lookups), "shipping_id", "left")
+        .withColumnRenamed("id", "order_id")
+        .withColumn("total", F.coalesce("total", F.lit(0).cast("decimal(10,2)")))
+    )
+
+
+def _newest_first() -> list[Column]:
+    return [F.desc_nulls_first("order_date"), F.asc("order_id")]
+
+
 def order_history(
     shop_orders: DataFrame,
     order_items: DataFrame,
@@ -54,39 +85,65 @@ def order_history(
     lookups: DataFrame,
     page_size: int = 4,
 ) -> DataFrame:
-    """Every user's default order-history page set.
+    """Every user's default order-history page set, newest first."""
+    rows = _history_rows(_history_orders(shop_orders), order_items, products, product_img, lookups)
+    ranked = paging.spread_position(rows, ["users_id"], _newest_first())
+    return paging.with_page(ranked, page_size).select(*HISTORY)
 
-    Orders need at least one line whose product exists; the image is the
-    smallest image URL over those products.
+
+def order_history_views(
+    shop_orders: DataFrame,
+    order_items: DataFrame,
+    products: DataFrame,
+    product_img: DataFrame,
+    lookups: DataFrame,
+    page_size: int = 4,
+) -> DataFrame:
+    """Every order-history view a user can choose: one month number and one status, newest first.
+
+    ``total_items`` counts all orders of the view, also those without a line
+    to show, as the shop's page count does.
     """
-    chosen = _history_orders(shop_orders).select(
-        "users_id", F.col("id").alias("order_id"), "invoice", "order_date", "total", "shipping_id"
+    view = ["users_id", "month", "shipping_id"]
+    dated = shop_orders.where(F.col("users_id").isNotNull() & F.col("order_date").isNotNull()).withColumn(
+        "month", F.month("order_date")
     )
-    lines = (
-        order_items.select("order_id", "product_id")
-        .join(chosen.select("order_id"), "order_id", "left_semi")
-        .join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
-        .join(smallest_image(product_img), "product_id", "left")
+    chosen = dated.join(status_names(lookups).select("shipping_id"), "shipping_id", "left_semi")
+    rows = _history_rows(chosen, order_items, products, product_img, lookups)
+    ranked = paging.with_page(paging.spread_position(rows, view, _newest_first()), page_size)
+    totals = chosen.groupBy(*view).agg(F.count(F.lit(1)).alias("total_items"))
+    return ranked.join(totals, view).select(
+        "order_id", "users_id", "month", "shipping_id", *HISTORY[2:], "total_items",
+        paging.total_pages(F.col("total_items"), page_size).alias("total_page"),
+    )
+
+
+def fan_out_refunds(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Orders that charged one cart line more than once, and what their customers may be owed.
+
+    A cart holds equal lines once, so further copies of a line in an order
+    were charged by mistake, one per discount link of the product; their
+    discounts may differ.  Of each set of copies the cheapest is due.  Orders
+    that paid tax get it back on the overcharge.
+    """
+    def given(name: str) -> Column:
+        return F.when(F.col(name) != 0, F.col(name)).alias(name)
+
+    copies = (
+        order_items.where(F.col("product_id").isNotNull() & F.col("subtotal").isNotNull())
+        .groupBy("order_id", "product_id", given("variant_id"), given("size_id"), "qty", "base_price")
+        .agg(F.count(F.lit(1)).alias("n"), (F.sum("subtotal") - F.min("subtotal")).alias("over"))
+        .where(F.col("n") > 1)
         .groupBy("order_id")
-        .agg(F.min("image").alias("image"))
+        .agg(F.sum(F.col("n") - 1).alias("extra_lines"), F.sum("over").cast("decimal(20,2)").alias("overcharge"))
     )
-    rows = (
-        chosen.join(lines, "order_id")
-        .join(status_names(lookups), "shipping_id", "left")
-        .select(
-            "users_id",
-            "order_id",
-            "invoice",
-            "order_date",
-            F.coalesce("total", F.lit(0).cast("decimal(10,2)")).alias("total"),
-            "status",
-            F.coalesce("image", F.lit("")).alias("image"),
-        )
+    refund = F.when(F.col("tax") > 0, F.round(F.col("overcharge") * F.lit("1.10").cast("decimal(3,2)"), 2)).otherwise(
+        F.col("overcharge")
     )
-    ranked = paging.group_position(
-        rows, ["users_id"], [F.col("order_date").desc_nulls_first(), F.col("order_id").asc()]
+    orders = shop_orders.select(F.col("id").alias("order_id"), "users_id", "invoice", "tax")
+    return orders.join(copies, "order_id").select(
+        "order_id", "users_id", "invoice", "extra_lines", "overcharge", refund.cast("decimal(22,2)").alias("refund")
     )
-    return paging.with_page(ranked, page_size)
 
 
 def order_history_count(users: DataFrame, shop_orders: DataFrame, page_size: int = 4) -> DataFrame:

@@ -1,8 +1,8 @@
 """Approximate and top-k order statistics per month.
 
-* Distinct buyers use HyperLogLog++ (``approx_count_distinct``), whose
-  fixed-size register sets merge map-side, so a best-selling product's month
-  costs one small buffer per task, never a set of its buyers.
+* Distinct buyers use HyperLogLog sketches that merge map-side and grow with
+  what they hold: most products have few buyers a month, and a best-seller's
+  month still costs one small sketch per task, never a set of its buyers.
 * Order-value quantiles use the Greenwald-Khanna sketch behind
   ``percentile_approx``; every answer is a stored total.
 * Heavy hitters count lines per (month, product) with a combinable count,
@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +33,12 @@ def _dated_lines(order_items: DataFrame, shop_orders: DataFrame, need_user: bool
 
 def approx_distinct_buyers(order_items: DataFrame, shop_orders: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct buyers per product and month (relative standard deviation ``rsd``)."""
+    # 2^k registers estimate with a relative standard deviation of about 1.04 / sqrt(2^k).
+    k = math.ceil(2 * math.log2(1.04 / rsd))
     return (
         _dated_lines(order_items, shop_orders, need_user=True)
         .groupBy("product_id", "month")
-        .agg(F.approx_count_distinct("users_id", rsd).alias("buyers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("users_id", k)).alias("buyers"))
     )
 
 

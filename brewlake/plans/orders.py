@@ -13,6 +13,16 @@ def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.order_history(s.shop_orders, s.order_items, s.products, s.product_img, s.lookups, page_size=4)
 
 
+def order_history_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Shop(spark, tables_dir)
+    return orders.order_history_views(s.shop_orders, s.order_items, s.products, s.product_img, s.lookups, page_size=4)
+
+
+def fan_out_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Shop(spark, tables_dir)
+    return orders.fan_out_refunds(s.shop_orders, s.order_items)
+
+
 def order_history_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Shop(spark, tables_dir)
     return orders.order_history_count(s.users, s.shop_orders, page_size=4)

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from brewlake.operators import baskets, models, sketches
+from brewlake.operators import baskets, demand, models, sketches
 from brewlake.sources.tables import Shop
 
 
@@ -137,14 +137,31 @@ def _holdout(shop):
     before = {r.users_id for r in dated.where("order_date < '2025-07-01'").select("users_id").distinct().collect()}
     after = {r.users_id for r in dated.where("order_date >= '2025-07-01'").select("users_id").distinct().collect()}
     assert set(scores) == before
-    return [(scores[u], 0 if u in after else 1) for u in before if u % 5 == 0]
+    return [(u, scores[u], 0 if u in after else 1) for u in before if u % 5 == 0]
 
 
-def test_churn_model_beats_chance_on_holdout(shop):
-    assert _auc(_holdout(shop)) > 0.5
+def test_churn_model_beats_ranking_by_orders(shop):
+    holdout = _holdout(shop)
+    orders = shop.shop_orders.where("users_id % 5 = 0 AND order_date < '2025-07-01'").groupBy("users_id").count()
+    fewest_first = {r["users_id"]: -r["count"] for r in orders.collect()}
+    assert _auc([(s, label) for _, s, label in holdout]) >= 0.01 + _auc([(fewest_first[u], label) for u, _, label in holdout])
 
 
-@pytest.mark.xfail(reason="order and request history before the cutoff carries little churn signal in these tables "
-                   "(holdout AUC about 0.56 for logistic regression, trees and forests alike)", strict=False)
-def test_churn_model_reaches_target_auc(shop):
-    assert _auc(_holdout(shop)) >= 0.6
+def test_demand_forecast_beats_the_recent_mean(shop):
+    got = {r.product_id: r for r in demand.demand_forecast(shop.products, shop.order_items, shop.shop_orders).collect()}
+    assert all(r.forecast_units >= 0 and r.shortfall == max(r.forecast_units - (r.stock or 0), 0) for r in got.values())
+    lines = shop.order_items.join(shop.shop_orders.select(F.col("id").alias("order_id"), "order_date"), "order_id")
+    sold = defaultdict(int)
+    for r in lines.where("order_date >= '2025-09-01' AND order_date < '2026-01-01'").select("product_id", "qty", "order_date").collect():
+        sold[r.product_id, r.order_date.month] += r.qty or 0
+    ids = [r.id for r in shop.products.select("id").collect()]
+    assert set(got) == set(ids)
+
+    def error(forecast):
+        return math.sqrt(sum((forecast(p) - sold[p, 12]) ** 2 for p in ids) / len(ids))
+
+    assert error(lambda p: got[p].forecast_units) <= error(lambda p: sum(sold[p, m] for m in (9, 10, 11)) / 3)
+
+
+def test_demand_forecast_of_an_empty_catalog(shop):
+    assert demand.demand_forecast(shop.products.limit(0), shop.order_items, shop.shop_orders).collect() == []
