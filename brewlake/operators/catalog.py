@@ -104,23 +104,56 @@ def search_match(name: Column, category: Column, text: str) -> Column:
     return contains_ci(name, text) | contains_ci(category, text)
 
 
+# The shop's sort orders: column and whether the largest value comes first.
+# NULL counts as the largest value; ties go by id.
+SORTS = {
+    "newest": ("created_at", True),
+    "oldest": ("created_at", False),
+    "price_low": ("min_price", False),
+    "price_high": ("min_price", True),
+    "name_asc": ("name", False),
+    "name_desc": ("name", True),
+}
+
+
+def sort_columns(sort: str) -> list[Column]:
+    column, largest_first = SORTS[sort]
+    return [F.desc_nulls_first(column) if largest_first else F.asc_nulls_last(column), F.asc("id")]
+
+
 def product_search(
     products: DataFrame,
-    product_img: DataFrame,
     product_links: DataFrame,
     lookups: DataFrame,
     text: str = "latte",
+    sort: str = "price_high",
+    categories: list[int] | None = None,
+    lowest: int = 0,
+    highest: int = 0,
     page_size: int = 10,
 ) -> DataFrame:
-    """Every product whose name or category name contains ``text``, dearest first.
+    """Every product whose name or category name contains ``text``, with its position and page in the sort order.
 
-    Position is by display price descending with NULL first, then id; the page
-    of each match follows from the page size.
+    ``categories`` keeps products of these category ids.  ``lowest`` and
+    ``highest`` bound the lowest size price, which counts as 0 for products
+    without sizes; a bound of 0 is none.
     """
-    cards = card_frame(products, product_img, product_links, lookups)
-    hits = cards.where(search_match(F.col("name"), F.col("category"), text)).select("id", "name", "min_price", "category")
-    ranked = paging.global_position(hits, [F.col("min_price").desc_nulls_first(), F.col("id").asc()])
-    return paging.with_page(ranked, page_size)
+    found = (
+        products.join(category_names(lookups), "category_id", "left")
+        .join(size_price_floor(product_links).withColumnRenamed("product_id", "id"), "id", "left")
+        .withColumn("category", F.coalesce("category", F.lit("")))
+        .where(search_match(F.col("name"), F.col("category"), text))
+    )
+    price = F.coalesce("size_min", F.lit(0))
+    if categories:
+        found = found.where(F.col("category_id").isin(categories))
+    if lowest > 0:
+        found = found.where(price >= lowest)
+    if highest > 0:
+        found = found.where(price <= highest)
+    hits = found.select("id", "name", F.coalesce("size_min", "price").alias("min_price"), "category", "created_at")
+    ranked = paging.global_position(hits, sort_columns(sort))
+    return paging.with_page(ranked, page_size).drop("created_at")
 
 
 def product_search_count(products: DataFrame, lookups: DataFrame, text: str = "latte", page_size: int = 10) -> DataFrame:

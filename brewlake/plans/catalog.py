@@ -17,7 +17,7 @@ def product_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Shop(spark, tables_dir)
-    return catalog.product_search(s.products, s.product_img, s.product_links, s.lookups, text="latte", page_size=10)
+    return catalog.product_search(s.products, s.product_links, s.lookups, text="latte", page_size=10)
 
 
 def product_search_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def test_subtotal_uses_the_unrounded_unit_price(spark):
 
 def test_search_filters_on_size_floor_but_shows_base(spark):
     c = shop_catalog(spark)
-    hits = catalog.product_search(c["products"], c["product_img"], c["product_links"], c["lookups"], text="roti")
+    hits = catalog.product_search(c["products"], c["product_links"], c["lookups"], text="roti")
     assert [(r.id, r.min_price) for r in hits.collect()] == [(50, money(19000))]
     favs = catalog.favorite_products(c["products"], c["product_img"], c["product_links"], c["lookups"])
     assert {r.id: r.min_price for r in favs.collect()} == {11: money(24000), 50: money(0)}
@@ -177,3 +177,19 @@ def test_best_discount_charges_each_line_once(spark):
     assert [(r.subtotal, r.applied, r.discount_id) for r in late] == [(money(19000), False, None)]
     total = checkout.cart_totals(cart, items, c["products"], c["product_links"], c["promotions"], T0, discounts="best")
     assert total.first().cart_total == Decimal("17100")
+
+
+def test_search_sorts_and_filters(spark):
+    c = shop_catalog(spark)
+
+    def ids(**options):
+        found = catalog.product_search(c["products"], c["product_links"], c["lookups"], **options)
+        return [r.id for r in found.orderBy("position").collect()]
+
+    assert ids(text="KOPI") == [2, 1]
+    assert ids(text="", sort="name_asc") == [2, 1, 50, 11]
+    assert ids(text="", sort="price_low") == [1, 2, 50, 11]
+    assert ids(text="", sort="newest", categories=[1, 2]) == [1, 2, 11]
+    assert ids(text="", lowest=19000) == [11, 2]
+    # A product without sizes has no size price to exceed the bound.
+    assert ids(text="", highest=15000) == [50, 1]
