@@ -19,12 +19,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewlake.functions.storage import materialize
 
 DOCUMENT = ("doc_id", "version")
+#: White space inside a line, apart from the blank.
+GAPS = "\t\x0b\f\r"
+
+
+def _word_count(line: Column) -> Column:
+    """Words of a line without white space around it; single blanks are counted without a pattern search."""
+    gaps = reduce(Column.__or__, map(line.contains, ("  ", *GAPS)))
+    blanks = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.when(gaps, F.size(F.split(line, r"\s+"))).otherwise(blanks + 1).cast("long")
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -32,9 +41,9 @@ def _lines(documents: DataFrame) -> DataFrame:
     split = documents.where(F.col("text").isNotNull()).select(
         "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("pos", "raw")
     )
-    trimmed = split.withColumn("raw", F.regexp_replace("raw", r"^\s+|\s+$", "")).where(F.col("raw") != "")
+    trimmed = split.withColumn("raw", F.btrim("raw", F.lit(" " + GAPS))).where(F.col("raw") != "")
     return (
-        trimmed.select(*DOCUMENT, "pos", F.xxhash64("raw", F.length("raw")).alias("line"), F.size(F.split("raw", r"\s+")).cast("long").alias("words"))
+        trimmed.select(*DOCUMENT, "pos", F.xxhash64("raw", F.length("raw")).alias("line"), _word_count(F.col("raw")).alias("words"))
         .repartition(*DOCUMENT)
         .dropDuplicates([*DOCUMENT, "pos"])
     )
@@ -99,9 +108,15 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
     rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
     found = repeated_lines(documents, min_words)
     joined = rows.join(found, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("version")), "left")
-    lines = F.split("row.text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "lines")
-    text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-    changed = joined.select(F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(text).alias("new"), "row", F.col("lines").isNotNull().alias("cut"))
-    left = changed.where(~F.col("cut") | F.col("new").rlike(r"\S"))
-    return left.select(*(F.col("new").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))
+    # The text is split once, whatever its number of lines.
+    text = F.transform(
+        F.array(F.split("row.text", "\n")),
+        lambda whole: F.array_join(
+            F.transform(F.array_except(F.sequence(F.lit(0), F.size(whole) - 1), "lines"), lambda i: F.get(whole, i)), "\n"
+        ),
+    )
+    # One text, or none where nothing but blank lines is left.
+    left = F.when(F.col("lines").isNull(), F.array("row.text")).otherwise(F.filter(text, lambda t: t.rlike(r"\S")))
+    return joined.select(F.explode(left).alias("new"), "row").select(
+        *(F.col("new").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns)
+    )
