@@ -21,62 +21,61 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-@pytest.fixture(scope="module")
-def staged(data_root):
-    """The small request log split by seq into two files, written in two steps."""
+@pytest.fixture
+def resumed(data_root):
+    """Runs a stream over the first half of the small request log, then anew over both halves."""
     table = pq.read_table(os.path.join(data_root, "sf0.001", "api_requests.parquet")).sort_by("seq")
-    n = table.num_rows
-    parts = [table.slice(0, n // 2), table.slice(n // 2, n - n // 2)]
-    src = tempfile.mkdtemp(prefix="log-stream-", dir="/tmp")
+    half = table.num_rows // 2
+    root = tempfile.mkdtemp(prefix="stream-run-", dir="/tmp")
+    source, *work = (os.path.join(root, name) for name in ("log", "out", "checkpoint"))
+    os.mkdir(source)
 
-    def write(i):
-        pq.write_table(parts[i], os.path.join(src, f"part-{i}.parquet"))
+    def run(job):
+        pq.write_table(table.slice(0, half), os.path.join(source, "part-0.parquet"))
+        job(source, *work)
+        pq.write_table(table.slice(half), os.path.join(source, "part-1.parquet"))
+        return job(source, *work)
 
-    return src, write
+    return run
 
 
-def _resumed(run, staged):
-    src, write = staged
-    root = tempfile.mkdtemp(prefix="stream-run-", dir="/tmp")
-    out, cp = os.path.join(root, "out"), os.path.join(root, "cp")
-    write(0)
-    run(src, out, cp)
-    write(1)
-    return run(src, out, cp)
+@pytest.fixture
+def folder():
+    return os.path.join(tempfile.mkdtemp(prefix="stream-batch-", dir="/tmp"), "whole")
+
 
+def test_request_ingest(spark, small, resumed, folder):
+    got = resumed(lambda source, out, checkpoint: jobs.request_stream_ingest(spark, source, out, checkpoint))
+    assert _rows(got) == _rows(ingest.request_log_ingest(Shop(spark, small).api_requests, folder))
 
-def test_streams_resume_and_match_batch(spark, small, staged):
+
+def test_cart_upserts(spark, small, resumed, folder):
     s = Shop(spark, small)
-    root = tempfile.mkdtemp(prefix="stream-run-", dir="/tmp")
-    # Both files are in place after the first job; the later jobs read them as they are.
-    ingest_result = _resumed(lambda src, out, cp: jobs.request_stream_ingest(spark, src, out, cp, files_per_batch=1), staged)
-    assert _rows(ingest_result) == _rows(ingest.request_log_ingest(s.api_requests, os.path.join(root, "whole")))
+    tables = (s.cart, s.cart_items, s.products, s.lookups)
+    got = resumed(lambda source, out, checkpoint: jobs.cart_stream_upsert(spark, source, *tables, out, checkpoint))
+    batch = cart_changes.cart_add_apply(rq.feed(s.api_requests, rq.CART_ADD, keep_malformed=True), *tables, folder)
+    assert _rows(got) == _rows(cart_changes.cart_lines_by_user(batch["cart"], batch["cart_items"]))
 
-    src, _ = staged
-    carts = jobs.cart_stream_upsert(
-        spark, src, s.cart, s.cart_items, s.products, s.lookups, os.path.join(root, "o"), os.path.join(root, "c"), files_per_batch=1
-    )
-    batch = cart_changes.cart_add_apply(
-        rq.feed(s.api_requests, rq.CART_ADD, keep_malformed=True), s.cart, s.cart_items, s.products, s.lookups,
-        os.path.join(root, "batch"),
-    )
-    assert _rows(carts) == _rows(cart_changes.cart_lines_by_user(batch["cart"], batch["cart_items"]))
 
-    counts = jobs.order_status_stream(
-        spark, src, s.shop_orders, s.lookups, os.path.join(root, "so"), os.path.join(root, "sc"), files_per_batch=1
-    )
+def test_order_status_counts(spark, small, resumed, folder):
+    s = Shop(spark, small)
+    got = resumed(lambda source, out, checkpoint: jobs.order_status_stream(spark, source, s.shop_orders, s.lookups, out, checkpoint))
     applied = user_changes.order_status_apply(
-        rq.feed(s.api_requests, rq.ORDER_STATUS, keep_malformed=True), s.shop_orders, s.lookups, os.path.join(root, "sb")
+        rq.feed(s.api_requests, rq.ORDER_STATUS, keep_malformed=True), s.shop_orders, s.lookups, folder
     )
     names = s.lookups.where("kind = 'status'").select(F.col("id").alias("shipping_id"), F.col("name").alias("status"))
     want = applied.groupBy("shipping_id").agg(F.count(F.lit(1)).alias("orders")).join(names, "shipping_id", "left")
-    assert _rows(counts.select("shipping_id", "status", "orders")) == _rows(want.select("shipping_id", "status", "orders"))
+    assert _rows(got.select("shipping_id", "status", "orders")) == _rows(want.select("shipping_id", "status", "orders"))
 
-    hourly = jobs.hourly_route_stream(spark, src, os.path.join(root, "ho"), os.path.join(root, "hc"), files_per_batch=1)
-    log = rq.one_per_seq(rq.classify(s.api_requests)).withColumn("window_start", F.date_trunc("hour", "ts").cast("timestamp_ntz"))
-    want_h = log.groupBy("window_start", "route").agg(
+
+def test_hourly_routes(spark, small, resumed):
+    got = resumed(lambda source, out, checkpoint: jobs.hourly_route_stream(spark, source, out, checkpoint))
+    log = rq.one_per_seq(rq.classify(Shop(spark, small).api_requests)).withColumn(
+        "window_start", F.date_trunc("hour", "ts").cast("timestamp_ntz")
+    )
+    want = log.groupBy("window_start", "route").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("user_id").alias("users"),
         F.count(F.when(F.col("user_id").isNull(), 1)).alias("anonymous"),
     )
-    assert _rows(hourly) == _rows(want_h)
+    assert _rows(got) == _rows(want)
