@@ -10,8 +10,10 @@ ever closer vectors, and spreads through all that lie in range.  What it finds i
 checked by the exact cosine.
 
 Pivots are sampled, so some neighbours may share no shard.  The share of links
-found is measured against a comparison of sampled vectors with all others, and
-the search is repeated with more shards a vector while it is too low.
+found is measured against a comparison of sampled vectors with all others, in
+which small groups count as much as large ones.  The search is repeated with more
+shards a vector while the share is too low or the sample holds too few groups to
+tell, and a result that still lacks too many links is an error.
 
 Equal vectors are one point with a count.  A shard that is too large for one
 task is cut into blocks, and each pair of blocks is searched by itself; what leaves
@@ -20,11 +22,12 @@ a task is a link count and one edge a vector, never the pairs.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.functions.storage import materialize
@@ -38,8 +41,10 @@ SPREAD = 0.7
 CLUSTER, OVERLAP, CANDIDATES, NEIGHBOURS, ALPHA = 256, 2, 48, 20, 1.2
 #: How far below the range, or below the best so far, a search still goes on.
 SLACK, MARGIN = 0.05, 0.1
-#: Sampled vectors of the audit, the recall to reach, and the shards a vector tried for it.
-AUDITED, RECALL, SHARDS_EACH = 256, 0.97, (2, 4, 8)
+#: Sizes of the audit's sample, and how many linked vectors it needs to tell the recall.
+AUDITED, LINKED = (1024, 4096, 16384), 300
+#: The recall to reach, the shards a vector tried for it, and the recall below which there is no result.
+RECALL, SHARDS_EACH, LEAST_RECALL = 0.97, (2, 4, 8, 16), 0.9
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -200,26 +205,58 @@ def _links(sharded: DataFrame, least: float) -> DataFrame:
     return asked.unionByName(stored).groupBy("label", "d", "shard", "x", "y").applyInArrow(run, "first long, star long, n long")
 
 
-def recall(points: DataFrame, links: DataFrame, least: float) -> float:
-    """Share of the links of sampled vectors that ``links`` holds, by comparing these with all others."""
-    sample = points.select("label", "vector", "first", F.xxhash64("first", F.lit(1)).alias("h")).orderBy("h").limit(AUDITED).collect()
-    groups: dict[tuple, list] = {}
-    for r in sample:
-        groups.setdefault((r.label, len(r.vector)), []).append((r.first, np.array(r.vector)))
+def _true_links(points: DataFrame, size: int, least: float) -> DataFrame:
+    """``(first, true, others)``: links and linked vectors of ``size`` sampled vectors that have any, by comparing these with all others."""
+    sample = points.where(F.col("first").isNotNull()).select("label", "vector", "first", F.xxhash64("first", F.lit(1)).alias("h")).orderBy("h").limit(size).toArrow()
+    groups: dict[tuple, tuple[list, list]] = {}
+    for label, vector, first in zip(sample["label"].to_pylist(), sample["vector"], sample["first"].to_pylist()):
+        ids, rows = groups.setdefault((label, len(vector)), ([], []))
+        ids.append(first)
+        rows.append(vector.values.to_numpy())
+    sampled = {k: (np.array(ids), np.array(rows)) for k, (ids, rows) in groups.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {k: np.zeros((2, len(ids)), np.int64) for k, (ids, _) in sampled.items()}
         for batch in batches:
-            counts: dict[int, int] = {}
-            for label, vector, first, copies in zip(*(c.to_pylist() for c in batch.columns)):
-                for id_, other in groups.get((label, len(vector)), ()):
-                    if id_ != first and np.dot(other, vector) >= least:
-                        counts[id_] = counts.get(id_, 0) + copies
-            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int64()), pa.array(counts.values(), pa.int64())], names=["first", "true"])
-
-    true = points.select("label", "vector", "first", "copies").mapInArrow(run, "first long, true long").groupBy("first").agg(F.sum("true").alias("true"))
+            places: dict[tuple, list[int]] = {}
+            for i, key in enumerate(zip(batch.column(0).to_pylist(), map(len, batch.column(1)))):
+                places.setdefault(key, []).append(i)
+            for key in places.keys() & sampled.keys():
+                ids, x = sampled[key]
+                for at in range(0, len(places[key]), 512):
+                    part = batch.take(pa.array(places[key][at : at + 512]))
+                    hit = (x @ _matrix(part.column(1)).T >= least) & (ids[:, None] != part.column(2).fill_null(-1).to_numpy())
+                    counts[key] += np.stack([hit @ part.column(3).to_numpy(), hit.sum(1)])
+        for key, (true, others) in counts.items():
+            on = others > 0
+            yield pa.RecordBatch.from_arrays([pa.array(c[on], pa.int64()) for c in (sampled[key][0], true, others)], names=["first", "true", "others"])
+
+    found = points.select("label", "vector", "first", "copies").mapInArrow(run, "first long, true long, others long")
+    return found.groupBy("first").agg(F.sum("true").alias("true"), F.sum("others").alias("others"))
+
+
+def _weight() -> Column:
+    """Of a sampled vector, so that each group of linked vectors weighs about the same, whatever its size."""
+    return 1 / (F.col("others") + 1)
+
+
+def audit(points: DataFrame, n: int, least: float) -> tuple[DataFrame, bool]:
+    """True links of a sample of the ``n`` points, and whether it holds enough linked vectors to tell the recall."""
+    for size in AUDITED:
+        true = materialize(_true_links(points, size, least))
+        # As many equally heavy vectors would tell as much.
+        worth = true.agg(F.sum(_weight()) ** 2 / F.sum(_weight() ** 2)).first()[0] or 0
+        if size >= n or worth >= LINKED:
+            return true, True
+    return true, False
+
+
+def recall(true: DataFrame, links: DataFrame) -> float:
+    """Mean share of its links that ``links`` holds for a sampled vector."""
     got = links.groupBy("first").agg(F.sum("n").alias("n"))
-    found, all_ = true.join(got, "first", "left").agg(F.sum(F.coalesce("n", F.lit(0))), F.sum("true")).first()
-    return found / all_ if all_ else 1.0
+    share = F.least(F.lit(1.0), F.coalesce("n", F.lit(0)) / F.col("true"))
+    mean = true.join(got, "first", "left").agg(F.sum(_weight() * share) / F.sum(_weight())).first()[0]
+    return 1.0 if mean is None else mean
 
 
 def near_duplicates(vectors: DataFrame, least: float) -> DataFrame:
@@ -230,16 +267,25 @@ def near_duplicates(vectors: DataFrame, least: float) -> DataFrame:
     ``vec_id`` that links reach, itself included.  Vectors that are null, zero or
     hold a null or a number that is not finite, and those without a label or of
     another dimension, are linked with nothing.  Equal and repeated rows are
-    linked with each other; other columns are ignored.
+    linked with each other; other columns are ignored.  When the search still
+    misses more than a tenth of the links at its widest, a RuntimeError says so.
     """
     rows = materialize(unit_vectors(vectors))
     linkable = rows.where(F.col("vector").isNotNull())
     points = materialize(linkable.groupBy("label", "vector").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")))
-    pivots = _pivots(points, points.count())
+    n = points.count()
+    pivots = _pivots(points, n)
+    true, enough = audit(points, n, least)
     for each in SHARDS_EACH:
         links = materialize(_links(_sharded(points, pivots, each), least))
-        if each >= max(map(len, pivots.values()), default=0) or recall(points, links, least) >= RECALL:
+        found = recall(true, links)
+        if each >= max(map(len, pivots.values()), default=0) or (enough and found >= RECALL):
             break
+    if found < LEAST_RECALL:
+        lacking = f"the search found {found:.0%} of the links of sampled vectors with {each} shards a vector"
+        if enough:
+            raise RuntimeError(lacking)
+        warnings.warn(f"{lacking}, but few of them have links")
     counts = links.groupBy("first").agg(F.sum("n").alias("n"))
     # The smallest id of a task's group is a member of its star too.
     components = connected_components(links.select("first", "star").distinct(), "first", "star")

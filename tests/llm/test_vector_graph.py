@@ -74,6 +74,27 @@ def test_shards_and_blocks(spark, monkeypatch):
     assert sum(got[i][1] == want[i][1] for i in want) > 0.97 * len(want)
 
 
+@pytest.mark.parametrize("dense", [0, 300])
+def test_lost_pairs_are_noticed(spark, monkeypatch, dense):
+    """A search that loses all small groups fails, also where they are rare or beside a dense group."""
+    tried, search = [], vector_graph._links
+
+    def without_pairs(sharded, least):
+        tried.append(1)
+        return search(sharded, least).where("n > 2")
+
+    monkeypatch.setattr(vector_graph, "SHARD", 20)
+    monkeypatch.setattr(vector_graph, "_links", without_pairs)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(1000, 32))
+    x[:20] = x[20:40] + rng.normal(size=(20, 32)) * 0.02
+    x[100 : 100 + dense] = x[99] + rng.normal(size=(dense, 32)) * 0.02
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>, label int")
+    with pytest.raises(RuntimeError, match="of the links"):
+        near_duplicates(table, 0.93)
+    assert len(tried) == len(vector_graph.SHARDS_EACH)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_whole_table(spark, data_root, folder):
     rows = [(r.vec_id, r.embedding, r.label) for r in spark.read.parquet(f"{data_root}/{folder}/embeddings.parquet").collect()]
