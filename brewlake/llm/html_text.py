@@ -9,13 +9,20 @@ ends.  The lines between such a pair of points are kept.
 A page often marks its article; then all stretches inside the mark are kept and
 nothing outside it.  Otherwise those stretches are kept that rise to a fair
 share of the highest sum, so stray lines around the text fall away.
+
+A form, or a part with a name such as 'sidebar', can also wrap the article
+itself.  So ``<main>`` counts wherever it stands, as does an ``<article>`` in a
+form; the other text of a form, and an ``<article>`` in a part that is named so,
+count if they are longer than the text outside.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +47,9 @@ INLINE = frozenset(
 )
 #: Elements that a new block ends if they are still open.
 ENDED_BY_BLOCK = frozenset(["p"])
-#: Words in class, id and role that name a part around the article.
+#: Words in class, id and role that name a part around the article; 'with-sidebar' names one beside such a part.
 AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|respond|disqus|cookies?|consent|gdpr|notice|popup|modal|"
+    r"(?:^|\s|(?<!with)(?<!without)(?<!\bhas)(?<!\bno)[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|respond|disqus|cookies?|consent|gdpr|notice|popup|modal|"
     r"newsletter|subscribe|signup|login|sidebar|side-bar|menu|nav\w*|breadcrumbs?|footer|masthead|share|sharing|social|related|"
     r"recommended|widget|search|complementary|contentinfo|toolbar)(?:$|[\s_-])",
     re.I,
@@ -53,28 +60,43 @@ MARKUP = re.compile(
     re.S,
 )
 ARTICLE = frozenset(["article", "main"])
+#: Whether an element's text is read: yes, only from an article inside it on, or not at all.
+READ, ARTICLE_ONLY, UNREAD = range(3)
+
+
+class Line(NamedTuple):
+    text: str
+    #: Whether it lies in a marked article.
+    marked: bool
+    #: 0, or the number of the part that may wrap the article: a form's above 0, others' below.
+    wrapper: int
 
 
 def _around(attributes: str) -> bool:
     return any(AROUND.search(a or b or c) for a, b, c in ATTRIBUTES.findall(attributes))
 
 
-def lines_of(page: str) -> tuple[list[str], list[bool]]:
-    """The page's lines, '' for each part that is dropped, and whether each lies in a marked article."""
-    lines, marked, parts = [], [], []
-    open_: list[tuple[str, bool, bool]] = []  # name, dropped, inside an article
-    at = 0
+def lines_of(page: str) -> list[Line]:
+    """The page's lines, with empty ones for each part that is dropped."""
+    lines, parts = [], []
+    open_: list[tuple[str, int, bool, int]] = []  # name, what is read, inside an article, wrapper
+    at = wrappers = 0
+
+    def gap() -> None:
+        lines.extend([Line("", False, 0)] * WINDOW)
 
-    def end_line(blank: bool = False) -> None:
+    def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        for line in [text] * bool(text) + [""] * blank:
-            lines.append(line)
-            marked.append(bool(open_) and open_[-1][2])
+        if text:
+            _, _, marked, wrapper = open_[-1] if open_ else ("", READ, False, 0)
+            if lines and lines[-1].text and lines[-1].wrapper != wrapper:
+                gap()
+            lines.append(Line(text, marked, wrapper))
 
     while at < len(page):
         found = MARKUP.search(page, at)
-        dropped = bool(open_) and open_[-1][1]
+        dropped = open_[-1][1] if open_ else READ
         if not dropped:
             parts.append(page[at : found.start() if found else len(page)])
         if not found:
@@ -102,24 +124,51 @@ def lines_of(page: str) -> tuple[list[str], list[bool]]:
                 end_line()
             if open_ and open_[-1][0] in ENDED_BY_BLOCK:
                 open_.pop()
-                dropped = bool(open_) and open_[-1][1]
-        inside = bool(open_) and open_[-1][2]
-        # A header in an article holds its title.
-        drop = (name in DROPPED and not (name == "header" and inside)) or (name not in {"html", "body", *ARTICLE} and _around(attributes))
+                dropped = open_[-1][1] if open_ else READ
+        _, _, inside, wrapper = open_[-1] if open_ else ("", READ, False, 0)
+        drop = dropped
+        if name in ARTICLE:
+            # A comment can be an article too: inside another, or by its name.
+            if dropped == ARTICLE_ONLY and (name == "main" or not _around(attributes)) and all(o[0] != "article" for o in open_):
+                drop = READ
+            if name == "main" or wrapper > 0:
+                wrapper = 0
+        elif name in DROPPED and name != "form" and not (name == "header" and inside):  # a header in an article holds its title
+            drop = UNREAD
+        elif not dropped and name not in {"html", "body"}:
+            if _around(attributes):
+                drop = ARTICLE_ONLY
+                wrappers += 1
+                wrapper = -wrappers
+            elif name == "form":
+                end_line()
+                gap()
+                wrappers += 1
+                wrapper = wrappers
         if drop and not dropped:
-            end_line(blank=True)
-            for _ in range(WINDOW):
-                lines.append("")
-                marked.append(inside)
+            end_line()
+            gap()
         if name in RAW:
             end = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             if not dropped and not drop:
                 parts.append(page[at : end.start() if end else len(page)])
             at = end.end() if end else len(page)
         elif name not in VOID and not attributes.rstrip().endswith("/"):
-            open_.append((name, dropped or drop, inside or name in ARTICLE))
+            open_.append((name, drop, inside or name in ARTICLE, wrapper))
     end_line()
-    return lines, marked
+    return lines
+
+
+def without_wrappers(lines: list[Line]) -> tuple[list[Line], bool]:
+    """``lines``, empty where they are not in the article's part of the page, and whether the article is marked."""
+    marked = any(x.marked and not x.wrapper for x in lines)
+    lengths = Counter({0: 0})
+    for x in lines:
+        if x.wrapper >= 0 and x.marked or not marked:
+            lengths[x.wrapper] += len(x.text)
+    kept = {0, max(lengths, key=lengths.get)}
+    marked = any(x.marked and x.wrapper in kept for x in lines)
+    return [x if x.wrapper in kept and x.marked >= marked else x._replace(text="") for x in lines], marked
 
 
 def stretches(lengths: np.ndarray, window: int = WINDOW) -> list[tuple[int, int, int]]:
@@ -134,15 +183,11 @@ def stretches(lengths: np.ndarray, window: int = WINDOW) -> list[tuple[int, int,
 
 def main_text(page: str | None) -> str:
     """The main text of one page; its blocks are joined by a space."""
-    lines, marked = lines_of(page or "")
-    if any(m and line for m, line in zip(marked, lines)):
-        lines = [line if m else "" for m, line in zip(marked, lines)]
-        share = 0.0
-    else:
-        share = SHARE
-    found = stretches(np.array([len(line) for line in lines], np.int64))
+    lines, marked = without_wrappers(lines_of(page or ""))
+    share = 0.0 if marked else SHARE
+    found = stretches(np.array([len(x.text) for x in lines], np.int64))
     least = share * max((height for *_, height in found), default=0)
-    return " ".join(line for a, b, height in found if height >= least for line in lines[a:b] if line)
+    return " ".join(x.text for a, b, height in found if height >= least for x in lines[a:b] if x.text)
 
 
 def extract(pages: DataFrame) -> DataFrame:

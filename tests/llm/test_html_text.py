@@ -30,6 +30,18 @@ LONG = "This is a paragraph of the article that has a fair number of words in it
         ("<main><p class=ad>no<p>yes</p><!-- <p>no</p> --><aside>no</aside></main>", "yes"),
         ('<article><p title="a>b">yes</p><p title="open>still</p></article>', "yes still"),
         ("<article><section class='post-comments'><p>no</p></section><section><p>yes</p></section></article>", "yes"),
+        # Forms and parts with such names can wrap the article.
+        (f"<form id=form1><nav>Home</nav><div><p>{LONG}</p><p>{LONG}</p></div><div class=comments>Nice!</div></form>", f"{LONG} {LONG}"),
+        (f"<p>{LONG}</p><form><article><p>yes</p></article><p>{LONG}</p></form>", "yes"),
+        (f"<main><h1>Title</h1><form><p>{LONG}</p></form></main>", f"Title {LONG}"),
+        (f"<div class='content-with-sidebar'><p>{LONG}</p><div class='left-sidebar'>no</div></div>", LONG),
+        (f"<div class='has-sidebar'><p>{LONG}</p></div>", LONG),
+        (f"<p>{LONG}</p><div class='content-sidebar-wrap'><main><p>yes</p></main><p>no</p></div>", "yes"),
+        (f"<p>Stray</p><div class='sidebar-layout'><article><p>{LONG}</p></article><p>no</p></div>", LONG),
+        # Comments marked as articles are not the article.
+        (f"<main><p>yes</p></main><div id=comments><article><p>{LONG}</p></article></div>", "yes"),
+        (f"<div><p>{LONG}</p></div><div id=comments><article><p>Nice!</p></article></div>", LONG),
+        (f"<p>yes</p><div id=comments><article class=comment><p>{LONG}</p></article></div>", "yes"),
     ],
 )
 def test_pages(page, text):
