@@ -8,7 +8,9 @@ ends.  The lines between such a pair of points are kept.
 
 A page often marks its article; then all stretches inside the mark are kept and
 nothing outside it.  Otherwise those stretches are kept that rise to a fair
-share of the highest sum, so stray lines around the text fall away.
+share of the highest sum, so stray lines around the text fall away.  An advert in
+the article cuts it into stretches too, so shorter ones stay if they stand in the
+same element as the text that was kept.
 
 A form, or a part with a name such as 'sidebar', can also wrap the article
 itself.  So ``<main>`` counts wherever it stands, as does an ``<article>`` in a
@@ -60,6 +62,8 @@ MARKUP = re.compile(
     re.S,
 )
 ARTICLE = frozenset(["article", "main"])
+#: Elements that are a piece of text, not a container of an article's pieces.
+PIECES = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 hgroup header ul ol li dl dt dd blockquote pre figure figcaption table caption thead tbody tfoot tr th td details summary center address".split())
 #: Whether an element's text is read: yes, only from an article inside it on, or not at all.
 READ, ARTICLE_ONLY, UNREAD = range(3)
 
@@ -70,6 +74,9 @@ class Line(NamedTuple):
     marked: bool
     #: 0, or the number of the part that may wrap the article: a form's above 0, others' below.
     wrapper: int
+    #: Numbers of the container that it stands in, and of the container around that.
+    container: int
+    outer: int
 
 
 def _around(attributes: str) -> bool:
@@ -79,20 +86,21 @@ def _around(attributes: str) -> bool:
 def lines_of(page: str) -> list[Line]:
     """The page's lines, with empty ones for each part that is dropped."""
     lines, parts = [], []
-    open_: list[tuple[str, int, bool, int]] = []  # name, what is read, inside an article, wrapper
-    at = wrappers = 0
+    open_: list[tuple[str, int, bool, int, int, int]] = []  # name, what is read, inside an article, wrapper, container, the one around it
+    outside = ("", READ, False, 0, 0, 0)
+    at = wrappers = containers = 0
 
     def gap() -> None:
-        lines.extend([Line("", False, 0)] * WINDOW)
+        lines.extend([Line("", *outside[2:])] * WINDOW)
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, _, marked, wrapper = open_[-1] if open_ else ("", READ, False, 0)
-            if lines and lines[-1].text and lines[-1].wrapper != wrapper:
+            line = Line(text, *(open_[-1] if open_ else outside)[2:])
+            if lines and lines[-1].text and lines[-1].wrapper != line.wrapper:
                 gap()
-            lines.append(Line(text, marked, wrapper))
+            lines.append(line)
 
     while at < len(page):
         found = MARKUP.search(page, at)
@@ -125,7 +133,7 @@ def lines_of(page: str) -> list[Line]:
             if open_ and open_[-1][0] in ENDED_BY_BLOCK:
                 open_.pop()
                 dropped = open_[-1][1] if open_ else READ
-        _, _, inside, wrapper = open_[-1] if open_ else ("", READ, False, 0)
+        _, _, inside, wrapper, container, outer = open_[-1] if open_ else outside
         drop = dropped
         if name in ARTICLE:
             # A comment can be an article too: inside another, or by its name.
@@ -154,7 +162,10 @@ def lines_of(page: str) -> list[Line]:
                 parts.append(page[at : end.start() if end else len(page)])
             at = end.end() if end else len(page)
         elif name not in VOID and not attributes.rstrip().endswith("/"):
-            open_.append((name, drop, inside or name in ARTICLE, wrapper))
+            if name not in PIECES:
+                containers += 1
+                container, outer = containers, container
+            open_.append((name, drop, inside or name in ARTICLE, wrapper, container, outer))
     end_line()
     return lines
 
@@ -181,13 +192,27 @@ def stretches(lengths: np.ndarray, window: int = WINDOW) -> list[tuple[int, int,
     return [(int(a), int(b), int(sums[a:b].max())) for a, b in edges.reshape(-1, 2)]
 
 
+def article_stretches(lines: list[Line], share: float) -> list[tuple[int, int]]:
+    """``(surge, dive)`` of the stretches that reach ``share`` of the highest sum or go on with the text of one that does."""
+    found = stretches(np.array([len(x.text) for x in lines], np.int64))
+    least = share * max((height for *_, height in found), default=0)
+    if all(height >= least for *_, height in found):
+        return [(a, b) for a, b, _ in found]
+    # A container with a single line is a piece of text itself.
+    sizes = Counter(c for x in lines if x.text for c in (x.container, x.outer))
+    around = lambda x: x.outer if sizes[x.container] == 1 else x.container
+    held: Counter[int] = Counter()
+    for a, b, height in found:
+        if height >= least:
+            for x in lines[a:b]:
+                held[around(x)] += len(x.text)
+    return [(a, b) for a, b, height in found if height >= least or any(x.text and held[around(x)] >= least for x in lines[a:b])]
+
+
 def main_text(page: str | None) -> str:
     """The main text of one page; its blocks are joined by a space."""
     lines, marked = without_wrappers(lines_of(page or ""))
-    share = 0.0 if marked else SHARE
-    found = stretches(np.array([len(x.text) for x in lines], np.int64))
-    least = share * max((height for *_, height in found), default=0)
-    return " ".join(x.text for a, b, height in found if height >= least for x in lines[a:b] if x.text)
+    return " ".join(x.text for a, b in article_stretches(lines, 0.0 if marked else SHARE) for x in lines[a:b] if x.text)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -30,6 +30,9 @@ LONG = "This is a paragraph of the article that has a fair number of words in it
         ("<main><p class=ad>no<p>yes</p><!-- <p>no</p> --><aside>no</aside></main>", "yes"),
         ('<article><p title="a>b">yes</p><p title="open>still</p></article>', "yes still"),
         ("<article><section class='post-comments'><p>no</p></section><section><p>yes</p></section></article>", "yes"),
+        # An advert in an article without a mark cuts off a short end, which stays; a stray line elsewhere does not.
+        (f"<div id=page><div>{f'<p>{LONG}</p>' * 3}<div class=ad>Buy</div><p>The end.</p></div><form>Send</form><p>no</p></div>", f"{LONG} {LONG} {LONG} The end."),
+        (f"<div><div>{LONG}</div><div>{LONG}</div><div class=ad>Buy</div><ul><li>One</li></ul><aside>no</aside><div>Two</div></div>", f"{LONG} {LONG} One Two"),
         # Forms and parts with such names can wrap the article.
         (f"<form id=form1><nav>Home</nav><div><p>{LONG}</p><p>{LONG}</p></div><div class=comments>Nice!</div></form>", f"{LONG} {LONG}"),
         (f"<p>{LONG}</p><form><article><p>yes</p></article><p>{LONG}</p></form>", "yes"),
