@@ -27,13 +27,21 @@ from brewlake.functions.storage import materialize
 DOCUMENT = ("doc_id", "version")
 #: White space inside a line, apart from the blank.
 GAPS = "\t\x0b\f\r"
+#: Letters of scripts that put no white space between words; the range comes first as it is quick to test.
+UNSPACED = r"\x{E00}-\x{10FFFF}&&\p{L}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsBopomofo}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
 
 
 def _word_count(line: Column) -> Column:
-    """Words of a line without white space around it; single blanks are counted without a pattern search."""
+    """Words of a line without white space around it; single blanks are counted without a pattern search.
+
+    Each letter of a script without spaces is a word, as are the words beside it.
+    """
     gaps = reduce(Column.__or__, map(line.contains, ("  ", *GAPS)))
     blanks = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
-    return F.when(gaps, F.size(F.split(line, r"\s+"))).otherwise(blanks + 1).cast("long")
+    # Such letters take three bytes or more.
+    unspaced = (F.octet_length(line) > F.length(line) + 1) & line.rlike(f"[{UNSPACED}]")
+    letters_and_words = F.regexp_count(line, F.lit(rf"[{UNSPACED}]|(?<!\S)(?:(?![{UNSPACED}])\S)++(?!\S)"))
+    return F.when(unspaced, letters_and_words).when(gaps, F.size(F.split(line, r"\s+"))).otherwise(blanks + 1).cast("long")
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -97,6 +105,7 @@ def repeated_lines(documents: DataFrame, min_words: int) -> DataFrame:
 def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
     """``documents`` without later copies of line runs of at least ``min_words`` words.
 
+    Words stand between white space; in scripts without it, each letter counts as one.
     Copies are ordered by ``doc_id`` (null first) and line; the first stays.
     Lines are equal when they are so without white space around them; blank
     lines between a deleted line and the next line with text go with it.  A document that loses all its text goes,

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from brewlake.llm.line_runs import drop_repeated_lines
+from brewlake.llm.line_runs import _word_count, drop_repeated_lines
 
 
 def plain(docs, min_words):
@@ -53,3 +54,17 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     table = spark.createDataFrame([(1, passage), (1, passage), (2, passage + "\nand more"), (None, passage)], "doc_id long, text string")
     assert sorted((x.doc_id or 0, x.text) for x in drop_repeated_lines(table).collect()) == [(0, passage), (2, "and more")]
     assert drop_repeated_lines(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "line, words",
+    [("我们今天在这里开会", 9), ("今日は会議です。", 7), ("ประชุมวันนี้", 8), ("我们 use Spark 4.1 here", 6), ("x我们", 2), ("été à  Noël", 3), ("“été” – à Noël", 4), ("우리는 오늘 만난다", 3)],
+)
+def test_words_of_scripts_without_spaces(spark, line, words):
+    assert spark.createDataFrame([(line,)], "line string").select(_word_count(F.col("line"))).first()[0] == words
+
+
+def test_one_repeated_line_without_spaces(spark):
+    passage = "我们今天在这里开会讨论明年的计划"
+    table = spark.createDataFrame([(1, passage), (2, f"第一\n{passage}"), (3, f"第一\n{passage}\n第二")], "doc_id long, text string")
+    assert {x.doc_id: x.text for x in drop_repeated_lines(table).collect()} == {1: passage, 2: "第一", 3: "第二"}
