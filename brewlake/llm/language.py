@@ -229,11 +229,19 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
 
 
 def drop_unidentified(documents: DataFrame, model: Model) -> DataFrame:
-    """``documents`` without those whose language is 'und'; all their columns stay."""
+    """``documents`` without those whose language is 'und'; all their columns stay.
+
+    When nothing was learnt, only those go whose text is null or has no letter.
+    """
     place = documents.columns.index("text")
 
+    def told(texts: pa.Array) -> list[bool]:
+        if model.languages:
+            return [lang != UNKNOWN for lang in _predict(texts, model)[0]]
+        return [any(map(str.isalpha, t.as_py() or "")) for t in texts]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([lang != UNKNOWN for lang in _predict(batch.column(place), model)[0]], pa.bool_()))
+            yield batch.filter(pa.array(told(batch.column(place)), pa.bool_()))
 
     return documents.mapInArrow(run, documents.schema)

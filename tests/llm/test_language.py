@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewlake.llm import jobs
-from brewlake.llm.language import Model, Scorer, identify, train
+from brewlake.llm.language import Model, Scorer, drop_unidentified, identify, train
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +50,11 @@ def test_nothing_to_learn_from(spark):
     assert train(spark.createDataFrame([], "doc_id long, text string, lang string"), jobs.VOCABULARY).languages == ()
 
 
+def test_documents_stay_when_nothing_was_learnt(spark):
+    docs = spark.createDataFrame([(1, "Good day", None), (2, "12 !", None), (3, None, None), (4, "", None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in drop_unidentified(docs, train(docs, jobs.VOCABULARY)).collect()] == [1]
+
+
 def test_held_out_accuracy(spark, medium):
     truth = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "lang", F.length("text").alias("n"))
     found = jobs.identify_languages(spark, medium).join(truth, "doc_id").where("held_out and lang is not null and lang_pred != 'und'")
