@@ -2,10 +2,9 @@
 
 Every word 3-gram of the test items is a seed.  Documents are searched whole for
 seeds, and the passages around them are joined to the items that hold them.  A
-single common seed proves nothing: a seed that stands alone in many documents
-is common, and a passage goes on only with a rare seed or with several.  Such a
-passage and its item are then aligned by Smith-Waterman, and the score says how
-much of the item the document holds.
+passage goes on if it has enough of the item's words, in any order, to reach the
+least score.  Such a passage and its item are then aligned by Smith-Waterman, and
+the score says how much of the item the document holds.
 """
 
 from __future__ import annotations
@@ -22,10 +21,6 @@ from brewlake.functions.storage import materialize
 from brewlake.llm.word_grams import Vocabulary, words_of
 
 SEED = 3
-#: A seed that stands alone in a larger share of the documents is common.
-COMMON = 0.001
-#: Items with fewer seeds are always aligned, as a copy may have no second one.
-FEW = 6
 #: Scores of a word that is equal, replaced, or only on one side.
 EQUAL, REPLACED, GAP = 2, -1, -1
 #: Items are sent to the executors in blocks of at most about so many characters.
@@ -49,11 +44,11 @@ def _seeds(items: tuple[str, ...]) -> tuple[Vocabulary, np.ndarray, np.ndarray,
 
 
 def _places(spark: SparkSession, ids: list, items: tuple[str, ...]) -> DataFrame:
-    """``(seed, item, item_id, size)`` of all seeds; ``item`` is the place in ``items`` and ``size`` its number of seeds."""
+    """``(seed, item, item_id)`` of all seeds; ``item`` is the place in ``items``."""
     vocabulary = _seeds(items)[0]
     seeds = [set(vocabulary.grams(vocabulary.numbers(words_of(t)), SEED).tolist()) for t in items]
-    rows = [(g, k, i, len(own)) for k, (i, own) in enumerate(zip(ids, seeds)) for g in own]
-    return spark.createDataFrame(rows, "seed long, item int, item_id long, size int")
+    rows = [(g, k, i) for k, (i, own) in enumerate(zip(ids, seeds)) for g in own]
+    return spark.createDataFrame(rows, "seed long, item int, item_id long")
 
 
 def _passages(documents: DataFrame, items: tuple[str, ...]) -> DataFrame:
@@ -113,13 +108,28 @@ def align(passages: list[np.ndarray], items: list[np.ndarray]) -> tuple[np.ndarr
     return best / (EQUAL * np.array([len(x) for x in items])), end
 
 
+def can_reach(passages: pa.ListArray, items: list[np.ndarray], least: float) -> np.ndarray:
+    """Whether each passage has so many of its item's words that their alignment can score ``least``."""
+    sizes = np.array([len(x) for x in items])
+    rows = np.arange(len(items))
+    words, wanted = passages.flatten().to_numpy().astype(np.int64), np.concatenate(items).astype(np.int64)
+    # A row's words are told apart from those of other rows by their number.
+    step = 1 + max(words.max(initial=0), wanted.max())
+    present = np.isin(np.repeat(rows, sizes) * step + wanted, np.repeat(rows, passages.value_lengths().to_numpy()) * step + words)
+    return np.add.reduceat(present.astype(np.int64), np.cumsum(sizes) - sizes) / sizes >= least
+
+
 def _scored(candidates: DataFrame, items: tuple[str, ...], least: float) -> DataFrame:
     types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]
     names = ["doc_id", "version", "item_id", "score", "last_word"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _seeds(items)[0]
+        numbers = lru_cache(maxsize=100_000)(lambda item: vocabulary.numbers(words_of(items[item])))
         for batch in batches:
+            if not batch.num_rows:
+                continue
+            batch = batch.filter(pa.array(can_reach(batch["words"], [numbers(i) for i in batch["item"].to_pylist()], least)))
             rows = batch.to_pydict()
             # Alike lengths together waste little; long passages come in small groups.
             order = sorted(range(batch.num_rows), key=lambda i: len(rows["words"][i]))
@@ -127,7 +137,7 @@ def _scored(candidates: DataFrame, items: tuple[str, ...], least: float) -> Data
             while at < len(order):
                 part = order[at : at + max(1, min(256, 200_000 // len(rows["words"][order[min(at + 255, len(order) - 1)]])))]
                 at += len(part)
-                scores, ends = align([np.array(rows["words"][i], np.int32) for i in part], [vocabulary.numbers(words_of(items[rows["item"][i]])) for i in part])
+                scores, ends = align([np.array(rows["words"][i], np.int32) for i in part], [numbers(rows["item"][i]) for i in part])
                 kept = [(rows["doc_id"][i], rows["version"][i], rows["item_id"][i], s, rows["start"][i] + e) for i, s, e in zip(part, scores.tolist(), ends.tolist()) if s >= least]
                 if kept:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*kept), types)], names=names)
@@ -149,7 +159,6 @@ def find_test_items(documents: DataFrame, benchmark: DataFrame, least: float = 0
     spark = documents.sparkSession
     usable = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
     blocks = 1 + (usable.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK
-    total = documents.count()
     found = []
     for block in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
@@ -158,15 +167,7 @@ def find_test_items(documents: DataFrame, benchmark: DataFrame, least: float = 0
             continue
         ids, items = [r[0] for r in rows], tuple(r[1] for r in rows)
         passages = materialize(_passages(documents, items)).withColumn("passage", F.monotonically_increasing_id())
-        pairs = (
-            passages.select("passage", F.explode("seeds").alias("seed"))
-            .join(_places(spark, ids, items), "seed")
-            .groupBy("passage", "item", "item_id", "size")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("seed").alias("seed"))
-        )
-        alone = pairs.where((F.col("n") == 1) & (F.col("size") >= FEW)).groupBy("seed", "item").agg(F.count(F.lit(1)).alias("alone"))
-        common = alone.where(F.col("alone") > COMMON * total).select("seed", "item", F.lit(1).alias("n"))
-        candidates = pairs.join(common, ["seed", "item", "n"], "left_anti").select("passage", "item", "item_id")
+        candidates = passages.select("passage", F.explode("seeds").alias("seed")).join(_places(spark, ids, items), "seed").select("passage", "item", "item_id").distinct()
         found.append(_scored(passages.join(candidates, "passage"), items, least))
     if not found:
         return spark.createDataFrame([], "doc_id long, version long, item_id long, score double, last_word long")

@@ -53,6 +53,15 @@ def test_planted_copies_and_odd_rows(spark):
     assert find_test_items(table.limit(0), bench).count() == find_test_items(table, bench.limit(0)).count() == 0
 
 
+def test_copy_with_a_single_common_seed(spark):
+    """A copy with a new word after every second one, but for three words in a row, is found whatever else holds these."""
+    item = [f"w{i}" for i in range(40)]
+    copy = " ".join(f"{w} new" if k % 2 == (k > 9) else w for k, w in enumerate(item))
+    docs = [(0, copy), *((i, f"{i} " + " ".join(item[9:12])) for i in range(1, 30))]
+    found = find_test_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert [(x.doc_id, x.item_id) for x in found.collect()] == [(0, 1)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_whole_table_finds_every_full_copy(spark, data_root, folder):
     read = lambda name, key: [(r[key], b" " + b" ".join(words_of(r.text)) + b" ") for r in spark.read.parquet(f"{data_root}/{folder}/{name}.parquet").collect() if r.text]
