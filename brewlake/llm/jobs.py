@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import decontaminate, html_text, language, licenses, line_runs, packing, personal, simhash, url_rules, vector_graph
+from brewlake.llm import decontaminate, html_text, language, licenses, line_runs, packing, personal, repeated_passages, simhash, url_rules, vector_graph
 
 #: Tokenizer file (in the folder TOKENIZER_DIR) and end-of-document id of the training runs.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -139,3 +139,13 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many near-duplicates every embedding has, its group, and whether it stays as the group's first."""
     found = vector_graph.near_duplicates(_table(spark, tables_dir, "embeddings"), COSINE)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+#: Consecutive words from which a passage of an earlier document counts as repeated.
+PASSAGE = 13
+
+
+def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document repeat an earlier document, and a checksum of the others."""
+    found = repeated_passages.drop_repeated_passages(_table(spark, tables_dir, "documents"), PASSAGE)
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
