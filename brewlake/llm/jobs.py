@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import decontaminate, html_text, language, licenses, line_runs, packing, personal, repeated_passages, simhash, url_rules, vector_graph
+from brewlake.llm import decontaminate, html_text, language, licenses, line_runs, manifest, packing, personal, repeated_passages, simhash, url_rules, vector_graph, whitening
 
 #: Tokenizer file (in the folder TOKENIZER_DIR) and end-of-document id of the training runs.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -149,3 +149,26 @@ def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document repeat an earlier document, and a checksum of the others."""
     found = repeated_passages.drop_repeated_passages(_table(spark, tables_dir, "documents"), PASSAGE)
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest's hashes of every document, and whether a copy of it proves to be unchanged.
+
+    The copies of about half the documents, by checksum of the id, have lost their line ends.
+    """
+    damaged = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.lit(False))
+    received = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    rows = manifest.manifest(_table(spark, tables_dir, "documents"), received)
+    return rows.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof(F.col("path")).alias("proof_sha256"),
+        manifest.fold(F.col("received"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+#: Components that the whitened embeddings keep.
+COMPONENTS = 8
+
+
+def whiten_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's whitened coordinates on the components of most variance."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"), COMPONENTS)
