@@ -113,8 +113,10 @@ def _super_kmers(documents: DataFrame, window: int) -> DataFrame:
             if len(seen) > REMEMBERED:
                 seen.clear()
             for bucket, start, size, words in _travelling(text, set(wanted), set(crowded), window):
-                earlier = seen.setdefault(words, doc_id) < doc_id
-                yield bucket, doc_id, version, start, size, None if earlier else words
+                if seen.setdefault(words, doc_id) < doc_id:
+                    yield version, doc_id, version, start, size, None  # to any bucket
+                else:
+                    yield bucket, doc_id, version, start, size, words
 
     def in_batches(found: Iterable[tuple], size: int) -> Iterator[pa.RecordBatch]:
         part: list[tuple] = []
@@ -143,8 +145,8 @@ def repeated_windows(documents: DataFrame, window: int, crowded: int = CROWDED)
     places = _minimisers_of(documents.where(F.col("doc_id").isNotNull()), window)
     shared = (
         places.groupBy("minimiser")
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n"))
-        .where(F.col("low") < F.col("high"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
         .select("minimiser", (F.col("n") >= crowded).alias("crowd"))
     )
     # Collected per document, so as long as the document at most.
@@ -160,11 +162,14 @@ def repeated_windows(documents: DataFrame, window: int, crowded: int = CROWDED)
         F.sequence(F.lit(0), F.col("windows") - 1),
         lambda i: F.struct((F.col("start") + i).alias("start"), F.lit(1).alias("windows"), F.array_join(F.slice(words, i + 1, window), " ").alias("words")),
     )
-    whole = F.array(F.struct("start", "windows", "words"))
-    # The bucket is part of the windows' key, so they are sorted where they arrived.
-    windows = travelling.repartition("bucket").select("bucket", "doc_id", "version", F.inline(F.when(F.col("words").isNull(), whole).otherwise(cut)))
-    first = F.min("doc_id").over(Window.partitionBy("bucket", "words"))
-    later = windows.withColumn("first", first).where(F.col("words").isNull() | (F.col("doc_id") > F.col("first")))
+    whole = F.array(F.struct("start", "windows", F.lit(None).cast("string").alias("words")))
+    # The bucket is part of both keys below, so rows are sorted where they arrived.
+    # A run that an earlier document has as a whole needs no comparing of its windows.
+    earliest = lambda: F.min("doc_id").over(Window.partitionBy("bucket", "words"))
+    arrived = travelling.repartition("bucket").withColumn("first", earliest())
+    found = F.col("words").isNull() | (F.col("doc_id") > F.col("first"))
+    windows = arrived.select("bucket", "doc_id", "version", F.inline(F.when(found, whole).otherwise(cut)))
+    later = windows.withColumn("first", earliest()).where(F.col("words").isNull() | (F.col("doc_id") > F.col("first")))
     return later.groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "windows")).alias("found"))
 
 
