@@ -114,7 +114,7 @@ def _super_kmers(documents: DataFrame, window: int) -> DataFrame:
                 seen.clear()
             for bucket, start, size, words in _travelling(text, set(wanted), set(crowded), window):
                 if seen.setdefault(words, doc_id) < doc_id:
-                    yield version, doc_id, version, start, size, None  # to any bucket
+                    yield doc_id, doc_id, version, start, size, None  # to any bucket
                 else:
                     yield bucket, doc_id, version, start, size, words
 
