@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.functions.storage import materialize, new_folder
-from brewlake.operators import cart_changes, catalog_changes, user_changes
+from brewlake.operators import cart_changes, cart_replay, catalog_changes, user_changes
 from brewlake.sources import ingest
 from brewlake.sources import requests as rq
 from brewlake.sources.tables import Shop
@@ -45,6 +45,16 @@ def checkout_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcome
 
 
+def cart_log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every logged checkout booked when cart adds, removals and checkouts take effect in one order."""
+    s = Shop(spark, tables_dir)
+    outcome, _ = cart_replay.replay(
+        _feed(s, rq.CART_ADD), _feed(s, rq.CART_REMOVE), _feed(s, rq.CHECKOUT), s.cart, s.cart_items, s.products,
+        s.product_links, s.promotions, s.lookups, s.profile, s.shop_orders, s.order_items, new_folder(spark, "cart-replay"),
+    )
+    return outcome
+
+
 def _uploads(s: Shop, routes: list[str]) -> DataFrame:
     return materialize(ingest.upload_manifest(s.api_requests).where(F.col("accepted") & F.col("route").isin(routes)))
 
