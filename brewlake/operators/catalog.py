@@ -121,6 +121,28 @@ def sort_columns(sort: str) -> list[Column]:
     return [F.desc_nulls_first(column) if largest_first else F.asc_nulls_last(column), F.asc("id")]
 
 
+def _search_hits(
+    products: DataFrame, lookups: DataFrame, text: str, categories: list[int] | None, lowest: int, highest: int
+) -> DataFrame:
+    """The products that a search finds; for price bounds they need ``size_min``."""
+    found = (
+        products.join(category_names(lookups), "category_id", "left")
+        .withColumn("category", F.coalesce("category", F.lit("")))
+        .where(search_match(F.col("name"), F.col("category"), text))
+    )
+    if categories:
+        found = found.where(F.col("category_id").isin(categories))
+    if lowest > 0:
+        found = found.where(F.coalesce("size_min", F.lit(0)) >= lowest)
+    if highest > 0:
+        found = found.where(F.coalesce("size_min", F.lit(0)) <= highest)
+    return found
+
+
+def _with_size_min(products: DataFrame, product_links: DataFrame) -> DataFrame:
+    return products.join(size_price_floor(product_links).withColumnRenamed("product_id", "id"), "id", "left")
+
+
 def product_search(
     products: DataFrame,
     product_links: DataFrame,
@@ -138,31 +160,28 @@ def product_search(
     ``highest`` bound the lowest size price, which counts as 0 for products
     without sizes; a bound of 0 is none.
     """
-    found = (
-        products.join(category_names(lookups), "category_id", "left")
-        .join(size_price_floor(product_links).withColumnRenamed("product_id", "id"), "id", "left")
-        .withColumn("category", F.coalesce("category", F.lit("")))
-        .where(search_match(F.col("name"), F.col("category"), text))
-    )
-    price = F.coalesce("size_min", F.lit(0))
-    if categories:
-        found = found.where(F.col("category_id").isin(categories))
-    if lowest > 0:
-        found = found.where(price >= lowest)
-    if highest > 0:
-        found = found.where(price <= highest)
+    found = _search_hits(_with_size_min(products, product_links), lookups, text, categories, lowest, highest)
     hits = found.select("id", "name", F.coalesce("size_min", "price").alias("min_price"), "category", "created_at")
     ranked = paging.global_position(hits, sort_columns(sort))
     return paging.with_page(ranked, page_size).drop("created_at")
 
 
-def product_search_count(products: DataFrame, lookups: DataFrame, text: str = "latte", page_size: int = 10) -> DataFrame:
-    """Number of catalog search matches and pages."""
-    named = products.join(category_names(lookups), "category_id", "left").select(
-        "name", F.coalesce("category", F.lit("")).alias("category")
-    )
-    hits = named.where(search_match(F.col("name"), F.col("category"), text))
-    return paging.count_summary(hits, page_size, with_next=True)
+def product_search_count(
+    products: DataFrame,
+    product_links: DataFrame,
+    lookups: DataFrame,
+    text: str = "latte",
+    categories: list[int] | None = None,
+    lowest: int = 0,
+    highest: int = 0,
+    page_size: int = 10,
+) -> DataFrame:
+    """Number of matches and pages of ``product_search`` with the same text and filters.
+
+    Size prices are read only for a price bound.
+    """
+    priced = _with_size_min(products, product_links) if lowest > 0 or highest > 0 else products
+    return paging.count_summary(_search_hits(priced, lookups, text, categories, lowest, highest), page_size, with_next=True)
 
 
 def product_detail(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.operators import catalog
+from brewlake.operators import campaigns, catalog
 from brewlake.sources import requests as rq
 from brewlake.sources.tables import Shop
 
@@ -22,7 +22,7 @@ def product_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_search_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Shop(spark, tables_dir)
-    return catalog.product_search_count(s.products, s.lookups, text="latte", page_size=10)
+    return catalog.product_search_count(s.products, s.product_links, s.lookups, text="latte", page_size=10)
 
 
 def product_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,3 +56,8 @@ def admin_products_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.category_list(Shop(spark, tables_dir).lookups)
+
+
+def discount_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Shop(spark, tables_dir)
+    return campaigns.discount_calendar(s.products, s.product_links, s.promotions)

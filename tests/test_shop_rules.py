@@ -193,3 +193,11 @@ def test_search_sorts_and_filters(spark):
     assert ids(text="", lowest=19000) == [11, 2]
     # A product without sizes has no size price to exceed the bound.
     assert ids(text="", highest=15000) == [50, 1]
+
+
+def test_search_count_keeps_the_filters_of_the_search(spark):
+    c = shop_catalog(spark)
+    for filters in ({}, {"categories": [1]}, {"lowest": 16000}, {"highest": 20000}, {"categories": [1, 5], "highest": 15000}, {"lowest": 90000}):
+        hits = catalog.product_search(c["products"], c["product_links"], c["lookups"], text="k", page_size=1, **filters).count()
+        found = catalog.product_search_count(c["products"], c["product_links"], c["lookups"], text="k", page_size=1, **filters).first()
+        assert (found.total_items, found.total_page, found.has_next) == (hits, hits, hits > 1)
