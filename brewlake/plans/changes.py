@@ -48,8 +48,10 @@ def checkout_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cart_log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every logged checkout booked when cart adds, removals and checkouts take effect in one order."""
     s = Shop(spark, tables_dir)
+    routes = [rq.CART_ADD, rq.CART_REMOVE, rq.CHECKOUT]
+    log = materialize(rq.classify(s.api_requests).where(F.col("route").isin(routes)))
     outcome, _ = cart_replay.replay(
-        _feed(s, rq.CART_ADD), _feed(s, rq.CART_REMOVE), _feed(s, rq.CHECKOUT), s.cart, s.cart_items, s.products,
+        *(rq.feed(log, route, keep_malformed=True) for route in routes), s.cart, s.cart_items, s.products,
         s.product_links, s.promotions, s.lookups, s.profile, s.shop_orders, s.order_items, new_folder(spark, "cart-replay"),
     )
     return outcome
