@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -14,7 +15,7 @@ from brewlake.operators import cart_changes, user_changes
 from brewlake.sources import ingest
 from brewlake.sources import requests as rq
 from brewlake.sources.tables import Shop
-from brewlake.streaming import jobs
+from brewlake.streaming import jobs, stuck_orders
 
 
 def _rows(df):
@@ -79,3 +80,25 @@ def test_hourly_routes(spark, small, resumed):
         F.count(F.when(F.col("user_id").isNull(), 1)).alias("anonymous"),
     )
     assert _rows(got) == _rows(want)
+
+
+def test_stuck_orders(spark, small, resumed):
+    s = Shop(spark, small)
+    got = resumed(lambda source, out, checkpoint: stuck_orders.stuck_order_stream(spark, source, s.shop_orders, s.lookups, out, checkpoint))
+
+    statuses = {x.id for x in s.lookups.where("kind = 'status'").collect()}
+    entered = {x.id: {x.order_date: (-1, x.shipping_id)} for x in s.shop_orders.where("order_date IS NOT NULL").collect()}
+    placed = {order: min(times) for order, times in entered.items()}
+    for x in rq.feed(s.api_requests, rq.ORDER_STATUS).collect():
+        if x.status in statuses and x.path_id in entered and x.ts > placed[x.path_id]:
+            times = entered[x.path_id]
+            times[x.ts] = max(times.get(x.ts, (-1, None)), (x.seq, x.status))
+    now, week = s.api_requests.agg(F.max("ts")).first()[0], dt.timedelta(days=7)
+    want = Counter()
+    for order, times in entered.items():
+        for since, moved in zip(sorted(times), [*sorted(times)[1:], None]):
+            status = times[since][1]
+            if status not in (1, 5) and (moved or now) - since > week:
+                want[order, since, status, since + week, moved] += 1
+    assert len(want) > 20 and any(x[4] for x in want)
+    assert _rows(got) == want
