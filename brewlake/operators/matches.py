@@ -6,6 +6,8 @@ agreement says is learnt without labelled pairs (the Fellegi-Sunter model):
 * Random pairs show how often different people agree by chance.
 * Candidate pairs agree on one field; expectation-maximisation over their
   other fields tells true matches from chance ones.
+* Accounts with one mailbox are taken to belong to one customer, which anchors
+  what the model calls a match.
 * A family shares both its phone and its address, so the two count as one piece
   of evidence, the home.
 
@@ -33,6 +35,8 @@ EVIDENCE = {"name": ("name",), "home": ("phone", "address"), "email": ("email",)
 #: How two values compare.
 DIFFERENT, CLOSE, SAME = 0, 1, 2
 ROUNDS = 100
+#: How surely two accounts with the same mailbox belong to one customer.
+MAILBOX = 0.99
 
 
 def accounts(users: DataFrame, profile: DataFrame) -> DataFrame:
@@ -80,27 +84,37 @@ def _shares(counts: np.ndarray) -> np.ndarray:
     return (counts + 0.5) / (counts + 0.5).sum()
 
 
-def learn_weights(chance: list, candidates: list) -> tuple[dict[str, np.ndarray], float]:
+def _agreement(table: DataFrame, field: str) -> float:
+    """The share of all pairs of accounts that agree on a field."""
+    groups = table.groupBy(field).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    alike, total = groups.agg(F.sum(F.when(F.col(field).isNotNull(), F.col("n") * (F.col("n") - 1))), F.sum("n")).first()
+    return (alike or 0.0) / max((total or 0.0) ** 2, 1.0)
+
+
+def learn_weights(chance: list, candidates: list, agreement: dict[str, float]) -> tuple[dict[str, np.ndarray], float]:
     """Bits for the levels of each piece of evidence, and the expected number of matches.
 
     ``chance`` and ``candidates`` count pairs (``n``) by their levels, the
-    latter also by what they share (``by``).
+    latter also by what they share (``by``).  ``agreement`` is the share of all
+    pairs with the highest level, too rare to be seen in ``chance``.
     """
     n = np.array([r["n"] for r in chance], float)
     by_chance = {f: _shares(n @ _levels(chance, f)) if chance else np.full(3, 1 / 3) for f in EVIDENCE}
+    for f, share in agreement.items():
+        by_chance[f][SAME] = max(share * (1 - MAILBOX if f == "email" else 1), 1e-18)
     n, levels = np.array([r["n"] for r in candidates], float), {f: _levels(candidates, f) for f in EVIDENCE}
     shared = {f: np.array([r["by"] == f for r in candidates], bool) for f in EVIDENCE}
     if_match = {f: np.array([0.05, 0.15, 0.8]) for f in EVIDENCE}
-    prior = {f: 0.5 for f in EVIDENCE}
+    prior = {f: 0.5 for f in EVIDENCE} | {"email": MAILBOX}
     match = np.zeros(len(n))
     for _ in range(ROUNDS if len(n) else 0):
         odds = sum(np.where(shared[f], np.log(prior[f] / (1 - prior[f])), levels[f] @ np.log(if_match[f] / by_chance[f])) for f in EVIDENCE)
         match = 1 / (1 + np.exp(-odds))
         for f in EVIDENCE:
-            if shared[f].any():
+            if shared[f].any() and f != "email":
                 prior[f] = np.clip((n * match)[shared[f]].sum() / n[shared[f]].sum(), 1e-6, 1 - 1e-6)
-            # What all candidates of a kind share is learnt from the other kinds.
-            if_match[f] = _shares((n * match * ~shared[f]) @ levels[f])
+            # What all candidates of a kind share is learnt from the other kinds, but for the mailbox.
+            if_match[f] = _shares((n * match * (~shared[f] if f != "email" else 1)) @ levels[f])
     expected = max(((n * match)[shared[f]].sum() for f in EVIDENCE), default=0.0)
     return {f: np.log2(if_match[f] / by_chance[f]) for f in EVIDENCE}, float(expected)
 
@@ -123,7 +137,8 @@ def customer_matches(users: DataFrame, profile: DataFrame, least: float = 0.5) -
         _compared(_neighbours(table.where(F.col(f).isNotNull()), F.col(f), f)).withColumn("by", F.lit(name))
         for name, fields in EVIDENCE.items() for f in fields
     )))
-    weights, expected = learn_weights(chance, counted(met, "by"))
+    agreement = {name: sum(_agreement(table, f) for f in fields) for name, fields in EVIDENCE.items()}
+    weights, expected = learn_weights(chance, counted(met, "by"), agreement)
     rarity = np.log2(max(expected, 1.0) / max(total * (total - 1) / 2, 1.0))
 
     bits = lambda f: F.coalesce(F.get(F.array(*(F.lit(float(w)) for w in weights[f])), pieces[f]), F.lit(0.0))
