@@ -267,12 +267,17 @@ def near_duplicates(vectors: DataFrame, least: float) -> DataFrame:
     ``vec_id`` that links reach, itself included.  Vectors that are null, zero or
     hold a null or a number that is not finite, and those without a label or of
     another dimension, are linked with nothing.  Equal and repeated rows are
-    linked with each other; other columns are ignored.  When the search still
+    linked with each other; other columns are ignored.  A row without ``vec_id``
+    links others but names no component.  When the search still
     misses more than a tenth of the links at its widest, a RuntimeError says so.
     """
     rows = materialize(unit_vectors(vectors))
     linkable = rows.where(F.col("vector").isNotNull())
-    points = materialize(linkable.groupBy("label", "vector").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")))
+    # Points without an id get numbers above all ids, so that they can be told apart.
+    highest = rows.agg(F.max("vec_id")).first()[0] or 0
+    number = F.coalesce(F.min("vec_id"), F.lit(highest + 1) + F.min("place"))
+    numbered = linkable.withColumn("place", F.when(F.col("vec_id").isNull(), F.monotonically_increasing_id()))
+    points = materialize(numbered.groupBy("label", "vector").agg(number.alias("first"), F.count(F.lit(1)).alias("copies")))
     n = points.count()
     pivots = _pivots(points, n)
     true, enough = audit(points, n, least)
@@ -294,7 +299,7 @@ def near_duplicates(vectors: DataFrame, least: float) -> DataFrame:
         "vector",
         (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "first").alias("component_id"),
-    )
+    ).withColumn("component_id", F.when(F.col("component_id") <= highest, F.col("component_id")))
     return rows.join(named, ["label", "vector"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )

@@ -60,6 +60,12 @@ def test_odd_rows(spark):
     assert near_duplicates(table.limit(0), 0.93).count() == 0
 
 
+def test_rows_without_an_id_link_others(spark):
+    rows = [(None, [1.0, 0.1], 1), (7, [1.0, 0.0], 1), (8, [1.0, 0.2], 1), (None, [0.0, 1.0], 1), (None, [0.1, 1.0], 1), (9, [-1.0, 0.0], 1)]
+    got = near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.93).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in got) == [(0, 1, 0), (0, 1, 0), (0, 2, 7), (7, 2, 7), (8, 2, 7), (9, 0, 9)]
+
+
 def test_shards_and_blocks(spark, monkeypatch):
     for name, value in (("SHARD", 60), ("BLOCK", 40)):
         monkeypatch.setattr(vector_graph, name, value)
