@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.functions.storage import materialize, new_folder
-from brewlake.operators import cart_changes, cart_replay, catalog_changes, user_changes
+from brewlake.operators import cart_changes, cart_replay, catalog_changes, snapshots, user_changes
 from brewlake.sources import ingest
 from brewlake.sources import requests as rq
-from brewlake.sources.tables import Shop
+from brewlake.sources.tables import Shop, read_table
 
 
 def _feed(s: Shop, route: str, keep_malformed: bool = True) -> DataFrame:
@@ -135,3 +135,16 @@ def profile_picture_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 def credential_update_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Shop(spark, tables_dir)
     return user_changes.credential_update_apply(_feed(s, rq.RESET), s.users, new_folder(spark, "credentials"))
+
+
+def product_row_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The products whose rows the logged product updates altered, found by comparing snapshots."""
+    s = Shop(spark, tables_dir)
+    folder = new_folder(spark, "product-snapshots")
+    before, after = f"{folder}/before", f"{folder}/after"
+    snapshots.write_snapshot(s.products, "id", before)
+    catalog_changes.product_update_apply(
+        _feed(s, rq.PRODUCT_UPDATE), s.products, s.product_img, s.product_links, s.lookups, f"{folder}/updated"
+    )
+    snapshots.write_snapshot(read_table(spark, f"{folder}/updated", "products"), "id", after)
+    return snapshots.changed_rows(spark, before, after, "id")
