@@ -19,6 +19,7 @@ together word for word.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -45,13 +46,14 @@ def minimisers(words: list[bytes], window: int) -> np.ndarray:
     if len(words) < window:
         return np.zeros(0, np.int64)
     group = min(GROUP, window)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
     groups = np.zeros(len(words) - group + 1, np.uint64)
     for i in range(group):
         groups = groups * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + len(groups)]
-    least = groups = _mixed(groups)
-    for i in range(1, window - group + 1):
-        least = np.minimum(least[: len(groups) - i], groups[i:])
+    least, spanned = _mixed(groups), 1
+    while spanned < window - group + 1:
+        step = min(spanned, window - group + 1 - spanned)
+        least, spanned = np.minimum(least[:-step], least[step:]), spanned + step
     return least.view(np.int64)
 
 
