@@ -3,8 +3,9 @@
 All rolling word n-grams of a text are joined to the places where the license
 templates have the same n-gram.  Each match votes for a diagonal, the offset
 between text and template; a copy of a template gathers votes on one diagonal,
-and an edited copy on neighbouring ones, which are merged.  The merged span is
-verified by the share of the template's words that its matches cover.
+and an edited copy on neighbouring ones, which are merged around the one with the
+most votes.  The merged span is verified by the share of the template's words
+that its matches cover.
 
 A phrase is a short template that must occur word for word: all its n-grams on
 one diagonal.
@@ -100,7 +101,6 @@ def scan(documents: DataFrame, templates: Sequence[Template]) -> DataFrame:
         .join(_places(documents.sparkSession, templates), "gram")
         .withColumn("diagonal", F.col("pos") - F.col("at"))
     )
-    span = ("row", "template", "first_word", "last_word", "cover")
     exact = (
         votes.where("phrase")
         .groupBy("row", "template", "diagonal", "size", "n")
@@ -108,20 +108,23 @@ def scan(documents: DataFrame, templates: Sequence[Template]) -> DataFrame:
         .where(F.col("votes") == F.col("size") - F.col("n") + 1)
         .select("row", "template", F.col("diagonal").alias("first_word"), (F.col("diagonal") + F.col("size") - 1).alias("last_word"), F.lit(1.0).alias("cover"))
     )
-    # Votes follow each other along a copy; an edit moves them to a diagonal nearby.
-    # A template's n-gram that stands at several of its places votes for the diagonal before it.
-    along = Window.partitionBy("row", "template").orderBy("pos", "at")
-    step = F.col("diagonal") - F.lag("diagonal").over(along)
-    near = (F.abs(step) <= F.greatest(F.lit(2), F.col("size") / 10)) & (F.col("at") > F.lag("at").over(along)) & (F.col("pos") - F.lag("pos").over(along) <= F.greatest(2 * F.col("n"), F.col("size") / 5))
-    copies = votes.where("not phrase").withColumn("new", F.when(near, 0).otherwise(1)).withColumn("copy", F.sum("new").over(along))
-    covered = F.least(F.col("n"), F.lead("at").over(Window.partitionBy("row", "template", "copy").orderBy("pos", "at")) - F.col("at"))
+    # A copy has its peak on the diagonal with the most votes around, and its words no further off than edits can shift them.
+    shift = F.greatest(F.lit(2), F.floor(F.col("size") * (1 - SIMILARITY) + 1e-9))
+    # In this unit, shifts that count are less than 1 and others more, whatever the rounding.
+    around = Window.partitionBy("row", "template").orderBy(F.col("diagonal") / (shift + 0.5)).rangeBetween(-1, 1)
+    height = F.struct("votes", -F.col("diagonal"))
+    words = lambda starts: F.size(F.array_distinct(F.flatten(F.transform(starts, lambda i: F.sequence(i, i + F.col("n") - 1)))))
     merged = (
-        copies.withColumn("covered", F.coalesce(covered, "n"))
-        .groupBy("row", "template", "copy", "size")
-        .agg(F.min("pos").alias("first_word"), F.max(F.col("pos") + F.col("n") - 1).alias("last_word"), F.sum("covered").alias("covered"))
-        .withColumn("cover", F.col("covered") / F.col("size"))
+        votes.where("not phrase")
+        .groupBy("row", "template", "diagonal", "size", "n")
+        .agg(F.count(F.lit(1)).alias("votes"), F.collect_list("at").alias("at"))
+        .withColumn("pos", F.transform("at", lambda i: i + F.col("diagonal")))
+        .select("*", (F.max(height).over(around) == height).alias("peak"), *(F.flatten(F.collect_list(c).over(around)).alias(f"all_{c}") for c in ("at", "pos")))
+        .where("peak")
+        # A phrase that stands once in the text can't stand for several of the template's places.
+        .withColumn("cover", F.least(words(F.array_distinct("all_at")), words(F.array_distinct("all_pos")), "size") / F.col("size"))
         .where(F.col("cover") >= SIMILARITY)
-        .select(*span)
+        .select("row", "template", F.array_min("all_pos").alias("first_word"), (F.array_max("all_pos") + F.col("n") - 1).alias("last_word"), "cover")
     )
     labels = documents.sparkSession.createDataFrame([(k, t.label, t.phrase) for k, t in enumerate(templates)], "template int, label string, phrase boolean")
     matches = (
