@@ -88,6 +88,7 @@ def lines_of(page: str) -> list[Line]:
     lines, parts = [], []
     open_: list[tuple[str, int, bool, int, int, int]] = []  # name, what is read, inside an article, wrapper, container, the one around it
     outside = ("", READ, False, 0, 0, 0)
+    names: Counter[str] = Counter()  # of the open elements
     at = wrappers = containers = 0
 
     def gap() -> None:
@@ -116,13 +117,15 @@ def lines_of(page: str) -> list[Line]:
         if found[1] or found[4]:  # an end tag closes all that is open inside its element
             if name in INLINE and not dropped:
                 if open_ and open_[-1][0] == name:
-                    open_.pop()
+                    names[open_.pop()[0]] -= 1
                 continue
             if not dropped:
                 end_line()
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
-            if depth is not None:
-                del open_[depth:]
+            closed = not names[name]  # an end tag without its element closes nothing
+            while not closed:
+                last = open_.pop()[0]
+                names[last] -= 1
+                closed = last == name
             continue
         attributes = found[3] or found[6] or ""
         if name == "br" and not dropped:
@@ -131,13 +134,13 @@ def lines_of(page: str) -> list[Line]:
             if not dropped:
                 end_line()
             if open_ and open_[-1][0] in ENDED_BY_BLOCK:
-                open_.pop()
+                names[open_.pop()[0]] -= 1
                 dropped = open_[-1][1] if open_ else READ
         _, _, inside, wrapper, container, outer = open_[-1] if open_ else outside
         drop = dropped
         if name in ARTICLE:
             # A comment can be an article too: inside another, or by its name.
-            if dropped == ARTICLE_ONLY and (name == "main" or not _around(attributes)) and all(o[0] != "article" for o in open_):
+            if dropped == ARTICLE_ONLY and (name == "main" or not _around(attributes)) and not names["article"]:
                 drop = READ
             if name == "main" or wrapper > 0:
                 wrapper = 0
@@ -165,6 +168,7 @@ def lines_of(page: str) -> list[Line]:
             if name not in PIECES:
                 containers += 1
                 container, outer = containers, container
+            names[name] += 1
             open_.append((name, drop, inside or name in ARTICLE, wrapper, container, outer))
     end_line()
     return lines

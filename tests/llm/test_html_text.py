@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import pytest
 
@@ -64,3 +65,10 @@ def test_whole_table(spark, medium):
         blocks = re.split(r"</?(?:h1|p|br)>", inside)
         want = " ".join(" ".join(html.unescape(re.sub(r"</?b>", "", b)).split()) for b in blocks)
         assert row.text == " ".join(want.split()) and row.n_chars == len(row.text)
+
+
+def test_broken_page_takes_linear_time():
+    n = 60_000
+    started = time.process_time()
+    assert main_text("<div>x" * n + "</table>" * n) == " ".join("x" * n)
+    assert time.process_time() - started < 60
