@@ -20,6 +20,10 @@ from brewlake.operators.orders import method_fees, status_names
 from brewlake.sources.tables import lookup
 
 
+#: Order lines that one task counts, which bounds its memory however many there are.
+TASK_LINES = 200_000
+
+
 def month_text(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM")
 
@@ -35,13 +39,23 @@ def dated_lines(order_items: DataFrame, shop_orders: DataFrame) -> DataFrame:
 
 
 def sales_by_product_month(order_items: DataFrame, shop_orders: DataFrame) -> DataFrame:
-    """Units, lines, orders and revenue per product and calendar month."""
+    """Units, lines, orders and revenue per product and calendar month.
+
+    An order counts at its first line of each product.  These lines are found
+    by sorting, which needs far less memory than a table of all orders of each
+    product.
+    """
+    same = Window.partitionBy("order_id", "product_id", "month").orderBy("qty")
+    lines = order_items.where(F.col("order_id").isNotNull()).select("order_id", "product_id", "qty", "subtotal", "base_price")
+    spread = lines.repartition(order_items.count() // TASK_LINES + 1, "order_id")
     return (
-        dated_lines(order_items, shop_orders)
+        dated_lines(spread, shop_orders)
+        .drop("order_date")
+        .withColumn("first", F.row_number().over(same) == 1)
         .groupBy("product_id", "month")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("order_id").alias("orders"),
+            F.count_if("first").alias("orders"),
             F.sum("qty").cast("long").alias("units"),
             F.sum("subtotal").cast("decimal(20,2)").alias("revenue"),
             F.sum(F.col("base_price") * F.col("qty")).cast("decimal(22,2)").alias("gross"),
