@@ -21,6 +21,8 @@ from brewlake.functions.storage import materialize
 from brewlake.functions.timeutil import micros_between, ntz
 
 DAY = 86_400_000_000
+#: Purchases and users whose candidates one task ranks, which bounds its memory however many there are.
+TASK_ROWS = 100_000
 
 
 def _days(start, end):
@@ -43,24 +45,33 @@ def _candidates(train: DataFrame, users: DataFrame, k: int) -> DataFrame:
 
     ``pop`` is a product's units relative to the best seller, ``share`` the
     part of the user's orders that held it.  The best-seller list is short
-    (a distributed top-k) and travels as a literal array.
+    (a distributed top-k) and travels as a literal array: a user moves between
+    tasks as one row, which becomes a row for each best seller only there.
+    The rows of a user end up in one task.
     """
     popular = train.groupBy("product_id").agg(F.sum("qty").alias("units"))
     leaders = popular.orderBy(F.col("units").desc(), F.col("product_id").asc()).limit(2 * k).collect()
     top_units = float(max(leaders[0].units, 1)) if leaders else 1.0
     pop = popular.select("product_id", (F.col("units") / F.lit(top_units)).alias("pop"))
     orders_per_user = train.groupBy("user_id").agg(F.count_distinct("order_id").alias("_orders"))
-    share = (
+    own = (
         train.groupBy("user_id", "product_id")
         .agg(F.count_distinct("order_id").alias("_with"))
         .join(orders_per_user, "user_id")
         .select("user_id", "product_id", (F.col("_with") / F.col("_orders")).alias("share"))
+        .join(pop, "product_id")
+    )
+    if not leaders:
+        return own.select("user_id", "product_id", "pop", "share")
+    best = F.array(*[F.struct(F.lit(r.product_id).cast("long").alias("product_id"), F.lit(r.units / top_units).alias("pop")) for r in leaders])
+    tasks = (train.count() + users.count()) // TASK_ROWS + 1
+    rows = own.unionByName(users.select("user_id"), allowMissingColumns=True).repartition(tasks, "user_id")
+    mine = F.array(F.struct("product_id", "pop"))
+    return (
+        rows.select("user_id", F.coalesce("share", F.lit(0.0)).alias("share"), F.explode(F.when(F.col("product_id").isNull(), best).otherwise(mine)).alias("_p"))
+        .groupBy("user_id", F.col("_p.product_id").alias("product_id"))
+        .agg(F.max("_p.pop").alias("pop"), F.max("share").alias("share"))
     )
-    if leaders:
-        best = F.array(*[F.lit(r.product_id) for r in leaders]).cast("array<bigint>")
-        fill = users.select("user_id", F.explode(best).alias("product_id")).withColumn("share", F.lit(0.0))
-        share = share.unionByName(fill)
-    return share.groupBy("user_id", "product_id").agg(F.max("share").alias("share")).join(pop, "product_id")
 
 
 def _top(candidates: DataFrame, weights: list[float], k: int) -> DataFrame:

@@ -140,6 +140,28 @@ def _holdout(shop):
     return [(u, scores[u], 0 if u in after else 1) for u in before if u % 5 == 0]
 
 
+def test_candidates_of_a_user_are_in_one_task(spark, monkeypatch):
+    """Ranking under several weights then moves no row, and best sellers are added where the user is."""
+    monkeypatch.setattr(models, "TASK_ROWS", 10)
+    bought = [(u, 10 * u + i, p, 1 + p % 3) for u in range(20) for i, p in enumerate((u, u + 1, 7))]
+    train = spark.createDataFrame(bought, "user_id long, order_id long, product_id long, qty int")
+    users = spark.createDataFrame([(u,) for u in range(22)], "user_id long")
+    rows = models._candidates(train, users, 2).withColumn("task", F.spark_partition_id()).collect()
+    tasks, products = defaultdict(set), defaultdict(list)
+    for r in rows:
+        tasks[r.user_id].add(r.task)
+        products[r.user_id].append(r.product_id)
+    assert all(len(t) == 1 for t in tasks.values()) and len(set.union(*tasks.values())) > 1
+    units = Counter()
+    for _, _, p, qty in bought:
+        units[p] += qty
+    best = sorted(units, key=lambda p: (-units[p], p))[:4]
+    own = defaultdict(set)
+    for u, _, p, _ in bought:
+        own[u].add(p)
+    assert {u: sorted(p) for u, p in products.items()} == {u: sorted(own[u] | set(best)) for u in range(22)}
+
+
 def test_churn_model_beats_ranking_by_orders(shop):
     holdout = _holdout(shop)
     orders = shop.shop_orders.where("users_id % 5 = 0 AND order_date < '2025-07-01'").groupBy("users_id").count()
