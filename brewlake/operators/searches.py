@@ -1,9 +1,9 @@
 """What logged catalog searches showed, and what they sold.
 
-Neither job compares each search with each product or each purchase.  Results
-are read in sort order and purchases look back in time, both in stretches that
-grow, and whoever has found enough drops out.  So the work for a search follows
-how rare its matches are, not the size of the catalog or of the log.
+Neither job compares each search with each product or each purchase.  Searches
+read the first results of whole stretches of the catalog, and purchases look back
+in time in stretches that grow until they have found a search.  So the work for a
+search follows how much it shows, not the size of the catalog or of the log.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from brewlake.sources import requests as rq
 
 #: Searches with these in common have the same results in the same order.
 VIEW = ["mkey", "cats", "min_price", "max_price", "sort"]
-#: Products in the first stretch of a sort order, and how much longer each further stretch is.
+#: Neighbouring matches in the shortest stretches, and how much longer each further stretch is.
 STRETCH, GROWTH = 1024, 8
 #: Neighbouring events of the log that a purchase looks at together.
 BLOCK = 64
@@ -50,6 +50,80 @@ def _asked_places(params: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def _run(first: Column, last: Column) -> Column:
+    """The numbers from ``first`` to ``last``, none if ``last`` is smaller."""
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+
+
+def _on_shelves(views: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Matches in order of text, shelf and price, and between which places of that order each view looks.
+
+    A shelf holds the matches of a text in one category, or in ``all``.
+    """
+    price = "decimal(21,2)"
+    shelves = F.when(F.size("cats") == 0, F.array(F.lit("all"))).otherwise(F.col("cats").cast("array<string>"))
+    looks = views.select(
+        "view", "sort", "wanted", "mkey", F.explode(shelves).alias("shelf"),
+        *[F.when(F.col(c) > 0, F.col(c)).otherwise(F.lit(open_end)).cast(price).alias(c) for c, open_end in (("min_price", -(2**62)), ("max_price", 2**62))],
+    )
+    ends = [looks.select("mkey", "shelf", F.col(c).alias("price"), F.lit(side).alias("side")).distinct() for c, side in (("min_price", -1), ("max_price", 1))]
+    stock = matches.select(
+        "mkey", F.explode(F.array_compact(F.array(F.lit("all"), F.col("category_id").cast("string")))).alias("shelf"),
+        F.col("f").cast(price).alias("price"), F.lit(0).alias("side"), "id",
+    )
+    events = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), ends, stock)
+    placed = materialize(paging.global_position(events, [F.col(c) for c in ("mkey", "shelf", "price", "side", "id")], "place"))
+    for c, side, name in (("min_price", -1, "from"), ("max_price", 1, "to")):
+        end = placed.where(F.col("side") == side).select("mkey", "shelf", F.col("price").alias(c), F.col("place").alias(name))
+        looks = looks.join(end, ["mkey", "shelf", c])
+    return placed.where("side = 0").select("place", "id"), materialize(looks.where("from < to").select("view", "sort", "wanted", "from", "to"))
+
+
+def _stretches(size: int) -> Column:
+    """The stretches of ``size`` places to ask for what lies between the places ``from`` and ``to``.
+
+    Longer stretches that lie wholly inside stand for the shorter ones in them;
+    only the shortest may reach beyond the two ends.
+    """
+
+    def inside(length: int) -> tuple[Column, Column]:
+        return F.ceil(F.col("from") / length), F.floor((F.col("to") + 1) / length) - 1
+
+    first, last = inside(size) if size > STRETCH else (F.floor(F.col("from") / size), F.floor(F.col("to") / size))
+    inner, outer = inside(size * GROWTH)
+    around = F.concat(_run(first, inner * GROWTH - 1), _run((outer + 1) * GROWTH, last))
+    return F.when(inner > outer, _run(first, last)).otherwise(around)
+
+
+def _first_matches(views: DataFrame, matches: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``(view, position, id)``: the first ``wanted`` matches of each view in its sort order.
+
+    Matches lie on shelves in order of price, so those of a view are neighbours.
+    Stretches of neighbours know their first matches in each sort order, and a
+    view asks the fewest stretches that make up what it looks at.
+    """
+    stock, looks = _on_shelves(views, matches)
+    end, most = looks.agg(F.coalesce(F.max("to"), F.lit(0)), F.coalesce(F.max("wanted"), F.lit(0))).first()
+    size, found = STRETCH, []
+    rows = stock.join(ranks, "id").withColumn("stretch", F.floor(F.col("place") / size))
+    while not found or 2 * size <= end + 1:
+        in_order = Window.partitionBy("stretch", "sort").orderBy("rank")
+        rows = rows.withColumn("nth", F.row_number().over(in_order))
+        rows = materialize(rows.where(F.col("nth") <= most) if found else rows)
+        cut = (F.col("from") > F.col("stretch") * size) | (F.col("to") < (F.col("stretch") + 1) * size - 1)
+        found.append(
+            looks.withColumn("stretch", F.explode(_stretches(size)))
+            .join(rows, ["stretch", "sort"])
+            .where(F.col("place").between(F.col("from"), F.col("to")) & ((F.col("nth") <= F.col("wanted")) | cut))
+            .select("view", "wanted", "rank", "id")
+        )
+        rows = rows.where(F.col("nth") <= most).withColumn("stretch", F.floor(F.col("stretch") / GROWTH))
+        size *= GROWTH
+    position = F.row_number().over(Window.partitionBy("view").orderBy("rank"))
+    hits = reduce(DataFrame.unionByName, found).withColumn("position", position.cast("long"))
+    return hits.where(F.col("position") <= F.col("wanted")).select("view", "position", "id")
+
+
 def search_result_pages(classified: DataFrame, products: DataFrame, product_links: DataFrame, lookups: DataFrame) -> DataFrame:
     """The products on the page that each logged catalog search asked for.
 
@@ -74,35 +148,15 @@ def search_result_pages(classified: DataFrame, products: DataFrame, product_link
     matches = materialize(
         activity.text_matches(params.select("q").distinct(), classes, ["class_id"])
         .join(searched.select("class_id", "id", "category_id", "f"), "class_id")
-        .join(reduce(DataFrame.unionByName, ranks), "id")
-        .select("mkey", "sort", "rank", "id", "category_id", "f")
+        .select("mkey", "id", "category_id", "f")
     )
 
-    views = asked.groupBy(*VIEW).agg(F.max("last").alias("wanted")).withColumn("seen", F.lit(0).cast("long"))
-    in_order = Window.partitionBy(*VIEW).orderBy("rank")
-    total, start, size = cards.count(), 0, STRETCH
-    found = []
-    while not found or (start < total and not views.isEmpty()):
-        stretch = matches.where(F.col("rank").between(start + 1, start + size))
-        hits = (
-            views.join(stretch, ["mkey", "sort"])
-            .where(_filters_fit())
-            .withColumn("position", F.col("seen") + F.row_number().over(in_order))
-            .where(F.col("position") <= F.col("wanted"))
-        )
-        found.append(materialize(hits.select(*VIEW, "position", "id")))
-        reached = found[-1].groupBy(*VIEW).agg(F.max("position").alias("reached"))
-        views = materialize(
-            views.join(reached, VIEW, "left")
-            .withColumn("seen", F.coalesce("reached", "seen"))
-            .where(F.col("seen") < F.col("wanted"))
-            .drop("reached")
-        )
-        start, size = start + size, size * GROWTH
+    views = materialize(asked.groupBy(*VIEW).agg(F.max("last").alias("wanted")).withColumn("view", F.monotonically_increasing_id()))
+    shown = materialize(_first_matches(views, matches, materialize(reduce(DataFrame.unionByName, ranks))))
 
-    places = asked.select("seq", *VIEW, F.explode(F.sequence("first", "last")).alias("position"))
+    places = asked.join(views, VIEW).select("seq", "view", F.explode(F.sequence("first", "last")).alias("position"))
     return (
-        places.join(reduce(DataFrame.unionByName, found), [*VIEW, "position"])
+        places.join(shown, ["view", "position"])
         .select("seq", "position", "id")
         .join(cards, "id")
         .select("seq", "position", F.col("id").alias("product_id"), "name", "min_price", "category")

@@ -150,6 +150,19 @@ def test_result_pages_match_brute_force(spark, data_root, monkeypatch, folder, s
     assert not diff, list(diff.items())[:5]
 
 
+def test_views_ask_few_stretches(spark, monkeypatch):
+    """However much a view looks at, a few stretches hold all of it once."""
+    monkeypatch.setattr(searches, "STRETCH", 4)
+    sizes = [4 * searches.GROWTH**k for k in range(6)]
+    looks = [(1, 2), (3, 4), (7, 40), (31, 64), (32, 63), (1, 100_000), (4_097, 99_999), (50_000, 50_300)]
+    asked = spark.createDataFrame(looks, "`from` long, `to` long").select("from", "to", *[searches._stretches(n).alias(f"s{n}") for n in sizes])
+    for r in asked.collect():
+        held = sorted((k * n, (k + 1) * n) for n in sizes for k in r[f"s{n}"])
+        assert all(end == start for (_, end), (start, _) in zip(held, held[1:]))
+        assert r["from"] - 4 < held[0][0] <= r["from"] and r["to"] < held[-1][1] <= r["to"] + 4
+        assert len(held) <= 2 * searches.GROWTH * len(sizes)
+
+
 @pytest.mark.parametrize("folder, block", [("sf0.01", 64), ("sf0.01", 2), ("odd", 2)])
 def test_conversion_matches_brute_force(spark, data_root, monkeypatch, folder, block):
     """Small blocks make purchases look back in several steps."""
